@@ -23,7 +23,8 @@ def well_profile_clusters(summary: DataFrame, clusters: int = 6, seed: int = 1)
         .agg(*(log_volume(F.avg(volume)).alias(name) for name, volume in PROFILE.items()))
     )
     profiles = materialize(profiles, "well-profiles")
-    if profiles.isEmpty():
+    # k-means needs at least two different points.
+    if not any(profiles.agg(*(F.min(name) < F.max(name) for name in PROFILE)).first()):
         return profiles.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(PROFILE), outputCol="features").transform(profiles)
     model = KMeans(k=clusters, seed=seed, tol=SETTLED_SHIFT, predictionCol="cluster_id").fit(points)
