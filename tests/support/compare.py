@@ -1,6 +1,7 @@
 """Comparing results as unordered rows, with a tolerance for floating-point sums."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
+        # Tables rather than views: Parquet's statistics leave out NaN, which misleads DuckDB's optimizer.
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+            if re.search(rf"\b{path.stem}\b", sql):
+                connection.read_parquet(str(path)).create(path.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 

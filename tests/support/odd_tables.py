@@ -24,7 +24,8 @@ from tests.support.builders import (
 )
 from wellspark.schemas import MEASURES
 
-TEXTS = (None, "", " ", "acme", "ACME ", 'a, "b"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "Ñandú 🛢", "#x" * 1200)
+TEXTS = (None, "", " ", "acme", "ACME ", 'a, "b"', "back\\slash\\")
+TEXTS += ("two\nlines", "cr\r\nlf\r", "Ñandú 🛢", "#x" * 1200)
 VOLUMES = (None, 0.0, -0.0, 0.75, 6.0, 60.0, 600.0, 6000.0, -6.0, 3e9)
 NON_FINITE = (math.nan, math.inf, -math.inf)
 DAYS = (None, 0, 1, 64, 256, 256, 365, 366, 367, -8)
@@ -88,8 +89,8 @@ def odd_completions(rng: random.Random, years) -> list[dict]:
         "well_name": TEXTS,
         "well_bore_status": (None, "", "PR", "pr", "SI", "a,b"),
         "county": TEXTS[:6],
-        "lat": (None, 0.0, -0.0, 36.0, 42.0, 42.001, 39.125, 39.1253, 39.1257, math.nan),
-        "long": (None, -110.0, -101.0, -105.0, -105.0, -105.0003, 105.0, -math.inf),
+        "lat": (None, 0.0, -0.0, 36.0, 42.0, 42.001, 39.125, 39.1253, 39.1257, math.nan, 105.0),
+        "long": (None, -110.0, -101.0, -105.0, -105.0, -105.0003, 105.0, -math.inf, 39.0),
         "first_prod_date": (None, date(1900, 1, 1), date(1900, 1, 2), date(2012, 2, 29), date(2024, 12, 31)),
         "gas_type": (None, "", "CO2", "co2", "CO2 ", "NG"),
         "formation_code": (None, "AAAA"),
@@ -102,14 +103,17 @@ def odd_completions(rng: random.Random, years) -> list[dict]:
                 changed = {name: rng.choice(values) for name, values in choices.items() if rng.random() < 0.08}
                 row = completion(well, year, **{**usual, **changed})
                 if rng.random() < 0.04:
-                    row["api_num"] = rng.choice((None, "", api(well) + "\n", "05-001-00000-0A"))
+                    row["api_num"] = rng.choice((None, "", api(well) + "\n", "05-001-00000-0A", f" 05001{well}00"))
                 rows.append(row)
     return rows
 
 
 def _reissued(rng: random.Random, make) -> list[dict]:
     return [
-        {**row, "issued_at": moment} for year, moments in ISSUES.items() for moment in moments for row in make(rng, [year])
+        {**row, "issued_at": moment}
+        for year, moments in ISSUES.items()
+        for moment in moments
+        for row in make(rng, [year])
     ]
 
 

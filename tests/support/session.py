@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def local_session(scratch: str) -> SparkSession:
     """A local session that is quick on many small jobs and keeps all its files under ``scratch``."""
@@ -14,8 +16,9 @@ def local_session(scratch: str) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-XX:+UseParallelGC -Dderby.system.home={scratch}")
+        .config("spark.driver.extraJavaOptions", f"{QUICK_JVM} -Dderby.system.home={scratch}")
         # Not UTC, so that a timestamp that is wrongly shifted by a zone shows.
         .config("spark.sql.session.timeZone", "America/Denver")
         .getOrCreate()

@@ -2,11 +2,11 @@
 
 import math
 import random
-import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import combinations, pairwise
+from statistics import fmean, median
 
 import pytest
 from pyspark.sql import Window
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, sql_records
 from wellspark.operators.cleaning import MissingColumnsError, fill_null_zero
 from wellspark.operators.graph import chain_ends, connected_components
-from wellspark.operators.joins import fan_out_join
+from wellspark.operators.joins import fan_out_join, skew_safe
 from wellspark.operators.ordering import mean_and_median, with_descending_rank, with_previous_value
 from wellspark.operators.proximity import with_proximity_cluster
 from wellspark.operators.years import stack_years
@@ -87,6 +87,16 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 3_000
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(0, 20_000, 1, 8).withColumn("k", F.expr("if(id % 10 > 0, 0, id)"))
+    joined = rows.join(skew_safe(rows.groupBy("k").count()), "k").select("*", F.spark_partition_id().alias("task"))
+    assert max(Counter(row.task for row in joined.collect()).values()) < 5_000
+
+
 def test_rank_equals_the_plain_window(spark):
     rng = random.Random(1)
     odd = [0.0] * 100 + [-0.0, math.nan, math.nan, math.inf, -math.inf, 1.7e308, 5e-324]
@@ -101,7 +111,7 @@ def test_median_is_exact(spark):
     groups = [[3.0], [1.0, 1e9], [-2.0, 0.0, 0.0, 5.0], [7.0] * 100 + [1.0] * 99, [7.0] * 50 + [1.0] * 50]
     groups += [[rng.gauss(100, spread) for _ in range(size)] for size in (200, 201) for spread in (0.1, 500)]
     rows = spark.createDataFrame([(k, v) for k, values in enumerate(groups) for v in values], "k int, v double")
-    expected = [(k, len(values), statistics.fmean(values), statistics.median(values)) for k, values in enumerate(groups)]
+    expected = [(k, len(values), fmean(values), median(values)) for k, values in enumerate(groups)]
     assert_same_rows(mean_and_median(rows, ["k"], "v"), expected)
 
 

@@ -32,6 +32,8 @@ NAMED_LIKE_THEIR_DEFINITION = (
     steps.newest_completions,
     steps.summary_with_newest_completions,
     storage.well_directory,
+    quality.missing_filings,
+    quality.reissue_churn,
     quality.column_profile,
     quality.join_coverage,
     quality.co2_filter_audit,
@@ -72,6 +74,7 @@ JOBS = {
     "current_annual_well_report": storage.rebuild_reports_after_reissue,
     "quarantined_production": quality.validate_production,
     "quarantined_completions": quality.validate_completions,
+    "repaired_completions": quality.repair_completions,
 }
 
 

@@ -1,4 +1,4 @@
-"""The command line: refresh a store from a folder of archives, or write the report from Parquet tables."""
+"""The command line: refresh a store from yearly archives, or write the report from Parquet tables."""
 
 import argparse
 import json
@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from wellspark.options import ArchiveNaming, ReportOptions
 from wellspark.queries.report import annual_well_report
 from wellspark.refresh.gates import FAILED
-from wellspark.refresh.job import RefreshSettings, RunAbortedError, refresh_from_folder
+from wellspark.refresh.job import RefreshSettings, RunAbortedError, refresh_feed
 from wellspark.refresh.store import EXPORT, STAGES, FeedStore
 
 
@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     settings = RefreshSettings(options, naming, last_stage=args.last_stage, folder_per_feed=True)
     try:
-        outcomes = refresh_from_folder(args.archive_dir, FeedStore(spark, args.store_dir), args.feed_id, settings)
+        outcomes = refresh_feed(args.source, FeedStore(spark, args.store_dir), args.feed_id, settings, args.download)
     except RunAbortedError as error:
         print(error, file=sys.stderr)
         return 1
@@ -70,8 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("output_dir", help="a new folder for the report")
 
     refresh = commands.add_parser("refresh", parents=[shared], help="rebuild whatever the archives have outdated")
-    refresh.add_argument("archive_dir", help="the folder with the downloaded yearly archives")
+    refresh.add_argument("source", help="the folder with the yearly archives or, with --download, their base URL")
     refresh.add_argument("store_dir", help="the folder that keeps all versions")
+    refresh.add_argument("--download", action="store_true", help="fetch the archives first")
     refresh.add_argument("--feed-id", type=int, default=1, help="the feed, if the store holds several")
     refresh.add_argument("--last-stage", choices=STAGES, default=EXPORT, help="stop after this stage")
     return parser

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wellspark.functions.text import quoted
+
 
 def float_divide(dividend: Column, divisor: Column) -> Column:
     """Floating-point division: x/0 is infinity with the sign of x, and 0/0 is NaN."""
@@ -40,4 +42,4 @@ def days_in_year(year: Column) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """One sum aggregate per column, under the column's own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in map(quoted, names)]

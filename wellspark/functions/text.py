@@ -6,18 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in SQL text, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def zero_pad(value: Column, width: int) -> Column:
     """Left-pad with zeros, keeping a minus sign in front.
 
     Unlike ``lpad`` it never truncates, which would merge the keys of different wells.
     """
     text = value.cast("string")
-    padded_negative = F.concat(F.lit("-"), F.lpad(F.substring(text, 2, width), width - 1, "0"))
-    return (
-        F.when(F.length(text) >= width, text)
-        .when(text.startswith("-"), padded_negative)
-        .otherwise(F.lpad(text, width, "0"))
-    )
+    zeros = F.repeat(F.lit("0"), width - F.length(text))
+    after_sign = F.when(text.startswith("-"), 2).otherwise(1)
+    return F.overlay(text, zeros, after_sign, 0)
 
 
 def concat_strict(separator: str, first: Column, *others: Column) -> Column:

@@ -10,9 +10,10 @@ return the prediction beside what happened.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,6 @@ from wellspark.workspace import materialize
 
 FEATURES = ("log_boe", "downtime", "last_change", "drift", "outlier", "is_new", "was_idle")
 
-# A well's norm is the median of this many earlier years.
-NORM_YEARS = 3
 # A difference in log output beyond this is more likely a misfiled figure than a trend.
 TREND_LIMIT = 1.0
 # Residuals below this are weighted as in ordinary least squares, which keeps the weights finite.
@@ -42,17 +41,17 @@ class LinearModel:
 
     def score(self) -> Column:
         """The model's value for each row of :func:`well_years`."""
-        terms = (weight * F.col(name) for name, weight in zip(FEATURES, self.weights))
-        return sum(terms, F.lit(self.intercept))
+        terms = (f"{weight!r}D * {name}" for name, weight in zip(FEATURES, self.weights))
+        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
 
 
 def well_years(summary: DataFrame) -> DataFrame:
     """Each summary row with its features, which look only backwards, and the outcome ``next_boe``."""
     producing = is_positive(F.col("boe_prod"))
     years = summary.withColumn("log_boe", F.when(producing, F.log1p("boe_prod")))
-    earlier = [F.lag("log_boe", back).over(well_timeline()) for back in range(1, NORM_YEARS + 1)]
-    ordered = F.sort_array(F.array_compact(F.array(*earlier)))
-    from_norm = F.col("log_boe") - F.get(ordered, ((F.size(ordered) - 1) / 2).cast("int"))
+    earlier = [F.lag("log_boe", back).over(well_timeline()) for back in (1, 2, 3)]
+    # The well's norm is the median of its last three years, or the lower of two.
+    from_norm = F.col("log_boe") - F.least(*(F.greatest(*pair) for pair in combinations(earlier, 2)))
     drift = clamp(from_norm, -TREND_LIMIT, TREND_LIMIT)
     uptime = F.when(F.col("prod_days") > 0, F.col("prod_days") / days_in_year(F.col("report_year")))
     features = {
@@ -80,26 +79,22 @@ def fit_output_change(examples: DataFrame) -> LinearModel:
     "no change", which is also the answer when there is nothing to learn from.
     """
     continued = examples.where(is_positive(F.col("next_boe")))
-    labelled = _assembled(continued.withColumn("label", F.log1p("next_boe") - F.col("log_boe")))
+    labelled = continued.withColumn("label", F.log1p("next_boe") - F.col("log_boe"))
     model = LinearModel()
     if labelled.isEmpty():
         return model
-    regression = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight")
     for _ in range(REWEIGHTING_PASSES):
         residual = F.greatest(F.abs(F.col("label") - model.score()), F.lit(SMALL_RESIDUAL))
-        fitted = regression.fit(labelled.withColumn("weight", 1 / residual))
-        model = LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+        model = _fit(labelled.withColumn("weight", 1 / residual), family="gaussian", weightCol="weight")
     return model
 
 
 def fit_stop_odds(examples: DataFrame) -> LinearModel:
     """Learn the log odds that a well stops. With only one outcome on record, they are a smoothed constant."""
-    labelled = _assembled(examples.withColumn("label", _stopped().cast("double")))
-    stops, total = labelled.agg(F.count_if(_stopped()), F.count("*")).first()
+    stops, total = examples.agg(F.count_if(_stopped()), F.count("*")).first()
     if stops in (0, total):
         return LinearModel(math.log((stops + 1) / (total - stops + 1)))
-    fitted = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-3).fit(labelled)
-    return LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+    return _fit(examples.withColumn("label", _stopped().cast("double")), family="binomial", tol=1e-3)
 
 
 def forecast_well_production(summary: DataFrame) -> DataFrame:
@@ -135,5 +130,7 @@ def _stopped() -> Column:
     return ~is_positive(F.col("next_boe")).eqNullSafe(True)
 
 
-def _assembled(examples: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+def _fit(labelled: DataFrame, **settings: str | float) -> LinearModel:
+    points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
+    fitted = GeneralizedLinearRegression(regParam=RIDGE, **settings).fit(points)
+    return LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist())

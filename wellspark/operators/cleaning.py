@@ -1,11 +1,13 @@
 """Row-level cleaning: column checks, projection, repeats and nulls."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, NumericType, StringType, StructField
 
+from wellspark.functions.text import quoted
 from wellspark.functions.wells import api_number, has_production_days
 from wellspark.schemas import WELL_KEY_PARTS
 
@@ -24,7 +26,7 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str = "the tab
 def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Just these columns, in this order and spelling."""
     require_columns(rows, names)
-    return rows.select(*names)
+    return rows.selectExpr(*map(quoted, names))
 
 
 def with_api_number(production: DataFrame) -> DataFrame:
@@ -39,23 +41,31 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     nor a row with very many copies burdens one task.
     """
     if rows.isStreaming:
-        # Stream state compares bytes, so -0.0 and the many NaNs must take one form first, as in a batch.
+        # A batch distinct does both of these by itself. Stream state compares bytes, so -0.0 and the many NaNs
+        # must take one form first, and it is reached by a shuffle without a map-side pass.
         doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
-        rows = rows.withColumns({name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in doubles})
+        rows = rows.withColumns({name: F.expr(f"nanvl({quoted(name)} + 0D, double('NaN'))") for name in doubles})
+        rows = rows.mapInArrow(_distinct_within_batches, rows.schema)
     return rows.distinct()
 
 
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def fill_null_zero(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Replace nulls with the zero of each column's type: 0, the empty string or false. NaN stays."""
-    schema = rows.schema
-    return rows.withColumns({name: F.coalesce(name, _zero_of(schema[name])) for name in names})
+    return rows.withColumns(
+        {name: F.expr(f"coalesce({quoted(name)}, {_zero_of(rows.schema[name])})") for name in names}
+    )
 
 
-def _zero_of(field: StructField) -> Column:
+def _zero_of(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
-        return F.lit("")
+        return "''"
     if isinstance(field.dataType, NumericType | BooleanType):
-        return F.expr(f"CAST(0 AS {field.dataType.simpleString()})")
+        return f"CAST(0 AS {field.dataType.simpleString()})"
     raise TypeError(f"{field.name} is of type {field.dataType.simpleString()}, which has no zero")
 
 

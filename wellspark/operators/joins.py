@@ -19,6 +19,15 @@ def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     return reduce(and_, (F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys))
 
 
+def skew_safe(aggregate: DataFrame) -> DataFrame:
+    """Prepare a per-key aggregate for being joined, on its keys, to rows among which a key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle, and an
+    aggregate would otherwise be joined where it was computed.
+    """
+    return aggregate.hint("rebalance")
+
+
 def fan_out_join(
     left: DataFrame,
     right: DataFrame,

@@ -47,7 +47,9 @@ class _Grid:
         )
 
     def cell(self) -> Column:
-        return self.box(0)["row"] * ROW_STRIDE + self.box(0)["column"]
+        """The id of a point's cell."""
+        box = self.box(level=0)
+        return box["row"] * ROW_STRIDE + box["column"]
 
     def neighbour_offsets(self) -> list[int]:
         """Differences in id to the cells that may hold a point within reach, each pair counted once."""
@@ -101,26 +103,38 @@ def _boxes(points: DataFrame, grid: _Grid, level: int, parent: Column) -> DataFr
             F.max("long").alias("east"),
             F.min_by("long", "lat").alias("south_long"),
         )
-        .select("parent", F.struct("id", "south", "north", "west", "east", "south_long").alias("box"))
+        .withColumn("has_extent", F.expr("south < north OR west < east"))
+        .selectExpr("parent", "struct(id, south, north, west, east, south_long, has_extent) AS box")
     )
 
 
 def _judge(candidates: DataFrame, metres: float) -> DataFrame:
-    """Drop the pairs of boxes that are certainly out of reach, and mark those certainly within it."""
-    a, b = F.col("box_a"), F.col("box_b")
-    sampled = haversine_metres(a.south - b.south, a.south_long - b.south_long, a.south, b.south)
-    lat_gap = F.greatest(a.south - b.north, b.south - a.north, F.lit(0.0))
-    long_gap = F.greatest(a.west - b.east, b.west - a.east, F.lit(0.0))
-    at_least = haversine_metres(lat_gap, long_gap, a.north, b.north)
-    has_other_points = (a.south < a.north) | (a.west < a.east) | (b.south < b.north) | (b.west < b.east)
-    return candidates.select("a", "b", "box_a", "box_b", (sampled <= metres).alias("linked")).where(
-        F.col("linked") | (has_other_points & (at_least <= metres))
+    """One row per pair of cells now known to be ``linked``, and one per pair of boxes that still might be."""
+    sampled = haversine_metres(
+        F.expr("box_a.south - box_b.south"),
+        F.expr("box_a.south_long - box_b.south_long"),
+        F.col("box_a.south"),
+        F.col("box_b.south"),
+    )
+    # Meridians converge northwards, so the northern edges give the lowest estimate.
+    at_least = haversine_metres(
+        F.expr("greatest(box_a.south - box_b.north, box_b.south - box_a.north, 0)"),
+        F.expr("greatest(box_a.west - box_b.east, box_b.west - box_a.east, 0)"),
+        F.col("box_a.north"),
+        F.col("box_b.north"),
+    )
+    has_other_points = F.expr("box_a.has_extent OR box_b.has_extent")
+    linked = F.col("linked")
+    return (
+        candidates.withColumn("linked", sampled <= metres)
+        .where(linked | (has_other_points & (at_least <= metres)))
+        .selectExpr("a", "b", "linked", "if(linked, NULL, box_a.id) AS id_a", "if(linked, NULL, box_b.id) AS id_b")
+        .distinct()
     )
 
 
-def _refine(undecided: DataFrame, points: DataFrame, grid: _Grid, level: int) -> DataFrame:
-    """Replace both boxes of each pair by their occupied parts at the next level."""
-    pairs = undecided.select("a", "b", F.col("box_a.id").alias("id_a"), F.col("box_b.id").alias("id_b"))
+def _refine(pairs: DataFrame, points: DataFrame, grid: _Grid, level: int) -> DataFrame:
+    """Replace both boxes of each pair by their occupied parts at the next level, at most 64 each."""
     open_boxes = pairs.select(F.explode(F.array("id_a", "id_b")).alias("parent"))
     inside = points.withColumn("parent", grid.box(level - 1)).join(open_boxes, "parent", "left_semi")
     parts = _boxes(inside, grid, level, parent=F.col("parent"))

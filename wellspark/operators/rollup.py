@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from wellspark.functions.text import quoted
 from wellspark.functions.wells import barrels_oil_equivalent, boe_per_day, classify_well, gas_oil_ratio
 
 
@@ -33,8 +34,7 @@ def by_well(filings: DataFrame, scope: Sequence[str] = ()) -> GroupedData:
 
 def well_totals(measures: Sequence[str]) -> list[Column]:
     """Aggregates that sum each measure; a sum of only nulls is 0."""
-    zero = F.lit(0)
-    return [F.coalesce(F.sum(name), zero).alias(name) for name in measures]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in map(quoted, measures)]
 
 
 def well_operator() -> list[Column]:
@@ -53,6 +53,5 @@ def well_days() -> Column:
 
 def first_in_order(names: Sequence[str]) -> Column:
     """Aggregate for a struct of the named columns from the row that sorts first by them, nulls last."""
-    return F.min(
-        F.struct(*(field for name in names for field in (F.isnull(name).alias(f"{name}_is_null"), name)))
-    )
+    fields = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, names))
+    return F.expr(f"min(struct({fields}))")

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import is_positive, share_of
-from wellspark.functions.wells import INACTIVE
-from wellspark.operators.cleaning import identified_wells
-from wellspark.operators.years import last_report_year
+from wellspark.functions.text import canonical_label
+from wellspark.functions.wells import INACTIVE, PRODUCING_STATUS
+from wellspark.operators.cleaning import identified_wells, with_api_number
+from wellspark.operators.years import last_report_year, union_all
 from wellspark.plans.directory import with_well_details
 
 ABSENT = "Absent"
@@ -116,6 +117,25 @@ def well_status_history(completions: DataFrame) -> DataFrame:
     )
 
 
+def missing_filings(production: DataFrame, completions: DataFrame) -> DataFrame:
+    """The years in which a well is listed as producing but filed nothing, with who filed for it last and when.
+
+    The report cannot show these: to it, such a well simply has no output.
+    """
+    filed = with_api_number(production).select("api_num", "report_year", "operator_num", F.lit(True).alias("filed"))
+    is_producing = canonical_label(F.col("well_bore_status")) == PRODUCING_STATUS
+    listed = completions.where(is_producing).select("api_num", "report_year", F.lit(False).alias("filed"))
+    filing = F.struct(F.col("report_year").alias("last_filed_year"), F.col("operator_num").alias("last_operator_num"))
+    return (
+        identified_wells(union_all([filed, listed]))
+        .groupBy("api_num", "report_year")
+        .agg(F.bool_or("filed").alias("filed"), F.min("operator_num").alias("operator_num"))
+        .withColumn("last_filing", F.last(F.when(F.col("filed"), filing), ignorenulls=True).over(well_timeline()))
+        .where(~F.col("filed"))
+        .select("report_year", "api_num", "last_filing.*")
+    )
+
+
 def production_spikes(summary: DataFrame, factor: float = 20, min_years: int = 5) -> DataFrame:
     """Years in which a well's daily gas rate exceeds ``factor`` times its own median, as with a wrong unit."""
     well = Window.partitionBy("api_num")

@@ -7,6 +7,7 @@ from wellspark.functions.text import canonical_label
 from wellspark.functions.wells import gas_equivalent
 from wellspark.operators.cleaning import identified_wells
 from wellspark.operators.graph import chain_ends
+from wellspark.operators.joins import skew_safe
 from wellspark.plans.history import well_timeline
 from wellspark.workspace import materialize
 
@@ -51,7 +52,7 @@ def operator_succession(rates: DataFrame) -> DataFrame:
     )
     heirs = (
         handovers.withColumnRenamed("from_operator", "operator_num")
-        .join(operators, "operator_num")
+        .join(skew_safe(operators), "operator_num")
         .where(F.col("report_year") > F.col("last_year"))
         .groupBy("operator_num", "to_operator")
         .agg(F.sum("count").alias("wells"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wellspark.functions.geo import is_located
 from wellspark.operators.cleaning import identified_wells
 from wellspark.operators.graph import connected_components
+from wellspark.operators.joins import skew_safe
 from wellspark.operators.proximity import with_proximity_cluster
 from wellspark.operators.years import union_all
 from wellspark.plans.directory import well_directory
@@ -35,7 +36,7 @@ def facility_identity(completions: DataFrame) -> DataFrame:
         F.count("*").alias("site_numbers"),
         F.sum("anchored_wells").alias("site_wells"),
     )
-    return numbers.join(sites, "component").select("facility_num", "site_id", "site_numbers", "site_wells")
+    return numbers.join(skew_safe(sites), "component").drop("component", "anchored_wells")
 
 
 def well_pad_clusters(completions: DataFrame, metres: float = 50) -> DataFrame:
@@ -46,4 +47,5 @@ def well_pad_clusters(completions: DataFrame, metres: float = 50) -> DataFrame:
     members = with_proximity_cluster(wells.where(located), metres).select("api_num", "cluster")
     members = materialize(members, "pad-members")
     pads = members.groupBy("cluster").agg(F.min("api_num").alias("pad_id"), F.count("*").alias("pad_wells"))
-    return union_all([members.join(pads, "cluster").drop("cluster"), wells.where(~located).select("api_num")])
+    on_pads = members.join(skew_safe(pads), "cluster").drop("cluster")
+    return union_all([on_pads, wells.where(~located).select("api_num")])

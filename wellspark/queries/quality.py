@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark.plans import audits, history, validation
+from wellspark.plans import audits, history, reissues, repair, validation
 from wellspark.queries.report import formation_rates, production_summary
 from wellspark.schemas import DATABASE_TABLES
 from wellspark.sources.tables import read_table
@@ -27,6 +27,22 @@ def validate_completions(spark: SparkSession, data_dir: str, output_dir: str | N
     ).quarantined
 
 
+def repair_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All completion rows, with misshapen keys, swapped coordinates and impossible dates put right."""
+    return repair.repair_completions(read_table(spark, data_dir, "completions"))
+
+
+def missing_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wells that a year's snapshot lists as producing although they filed nothing for that year."""
+    return history.missing_filings(*(read_table(spark, data_dir, name) for name in ("production", "completions")))
+
+
+def reissue_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many filings each reissue kept, added and withdrew."""
+    first_issues = read_table(spark, data_dir, "production")
+    return reissues.reissue_churn(first_issues, read_table(spark, data_dir, "production_reissues"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and range of every raw column by year, to spot a bad delivery."""
     return audits.column_profile({name: read_table(spark, data_dir, name) for name in DATABASE_TABLES})

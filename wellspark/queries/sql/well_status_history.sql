@@ -7,5 +7,7 @@ WITH yearly AS (
 )
 SELECT api_num, min(report_year) AS from_year, max(report_year) AS to_year, status,
        max(report_year) = (SELECT max(report_year) FROM completions) AS is_current
-FROM (SELECT *, report_year - row_number() OVER (PARTITION BY api_num, status ORDER BY report_year) AS spell FROM yearly)
+FROM (
+    SELECT *, report_year - row_number() OVER (PARTITION BY api_num, status ORDER BY report_year) AS spell FROM yearly
+)
 GROUP BY api_num, status, spell

@@ -37,10 +37,10 @@ class FileFormat:
 
     def read(self, spark: SparkSession, base: str, paths: Iterable[str], schema: StructType) -> DataFrame:
         """One scan over published folders below ``base``, with their ``write_id`` as a last column."""
-        schema = StructType([*schema, StructField("write_id", StringType())])
+        schema = StructType([*schema, StructField("write_id", StringType())]).toNullable()
         if not (folders := [f"{base}/{path}" for path in paths]):
             return no_rows(spark, schema)
-        return self.reader(spark).schema(schema).load(folders, basePath=base).select(*schema.names)
+        return self.reader(spark).schema(schema).load(folders, basePath=base).to(schema)
 
 
 PARQUET = FileFormat(
@@ -52,8 +52,7 @@ CSV = FileFormat(write=write_yearly_csv, reader=csv_reader)
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so it costs no tasks."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).where(F.lit(False)).select(*columns)
+    return spark.range(0).where("false").select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def new_write_folder() -> str:

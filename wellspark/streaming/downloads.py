@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wellspark.operators.joins import skew_safe
 from wellspark.operators.ordering import with_previous_value
 from wellspark.schemas import ARCHIVES
 from wellspark.sources.archives import zip_files
@@ -48,8 +49,8 @@ def watch_archive_changes(runs: DataFrame, landing: Landing, state_dir: str) ->
     def store(batch: DataFrame) -> None:
         arrived = materialize(batch.join(runs.select("run_id", "feed_id"), "run_id"), "downloads")
         history.upsert(arrived)
-        touched = history.read().join(arrived.select(*YEARLY_ARCHIVE).distinct(), YEARLY_ARCHIVE, "left_semi")
-        changes.upsert(archive_changes(touched))
+        touched = skew_safe(arrived.select(*YEARLY_ARCHIVE).distinct())
+        changes.upsert(archive_changes(history.read().join(touched, YEARLY_ARCHIVE, "left_semi")))
 
     downloads = zip_files(landing.read(spark, ARCHIVES))
     return landing.start_updates(downloads.withColumn("sha256", F.sha2("content", 256)).drop("content"), store)

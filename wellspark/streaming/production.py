@@ -20,7 +20,8 @@ from wellspark.workspace import materialize
 def ingest_production(spark: SparkSession, landing: Landing, table_dir: str) -> StreamingQuery:
     """Clean arriving filings and append each distinct one exactly once to a Parquet table stored by year."""
     rates = formation_rates(landing.read(spark, PRODUCTION))
-    return landing.start(spark, rates.writeStream.format("parquet").partitionBy("report_year").option("path", table_dir))
+    writer = rates.writeStream.format("parquet").partitionBy("report_year").option("path", table_dir)
+    return landing.start(spark, writer)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
