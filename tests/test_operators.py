@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, sql_records
 from wellspark.operators.cleaning import MissingColumnsError, fill_null_zero
 from wellspark.operators.graph import chain_ends, connected_components
-from wellspark.operators.joins import fan_out_join, skew_safe
+from wellspark.operators.joins import fan_out_join, find_hot_keys, skew_safe
 from wellspark.operators.ordering import mean_and_median, with_descending_rank, with_previous_value
 from wellspark.operators.proximity import with_proximity_cluster
 from wellspark.operators.years import stack_years
@@ -70,12 +70,13 @@ def test_stacking_binds_by_name_and_checks_each_year(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "full"])
-@pytest.mark.parametrize("matches_per_task", [1, 20])
-def test_salted_join_equals_the_plain_join(spark, how, matches_per_task):
+@pytest.mark.parametrize("rows_per_task", [1, 20])
+def test_salted_join_equals_the_plain_join(spark, how, rows_per_task):
     left = spark.createDataFrame([(key, n) for key in ("hot", "two", "none", None) for n in (1, 2)], "k string, a int")
     matches = [("hot", n % 150) for n in range(200)] + [(None, n) for n in range(30)]
     right = spark.createDataFrame([*matches, ("two", 1), ("two", 1), ("spare", None)], "k string, b int")
-    assert_same_rows(fan_out_join(left, right, ["k"], how, matches_per_task), left.join(right, "k", how))
+    hot_keys = find_hot_keys(right, ["k"], rows_per_task)
+    assert_same_rows(fan_out_join(left, right, ["k"], how, hot_keys), left.join(right, "k", how))
 
 
 def test_salted_join_spreads_a_hot_key_over_tasks(spark):
@@ -83,7 +84,7 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     right = session.range(10_000).withColumn("k", F.lit(0))
-    joined = fan_out_join(session.range(3).toDF("k"), right, ["k"], "left", matches_per_task=100)
+    joined = fan_out_join(session.range(3).toDF("k"), right, ["k"], "left", find_hot_keys(right, ["k"], 100))
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 3_000
 
 

@@ -81,3 +81,7 @@ JOBS = {
 @pytest.mark.parametrize("definition", JOBS)
 def test_job_matches_its_definition(spark, odd_dir, definition):
     assert_matches_sql(JOBS[definition](spark, odd_dir), sql_definition(definition), odd_dir)
+
+
+def test_exported_csv_parses_back_to_the_report(spark, odd_dir):
+    assert_matches_sql(report.export_yearly_csv(spark, odd_dir), sql_definition("annual_well_report"), odd_dir)

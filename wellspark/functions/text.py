@@ -1,6 +1,6 @@
 """Expressions on text."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of texts, of that type even when it is empty."""
+    literals = ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+    return F.expr(f"CAST(array({literals}) AS array<string>)")
+
+
 def zero_pad(value: Column, width: int) -> Column:
     """Left-pad with zeros, keeping a minus sign in front.
 

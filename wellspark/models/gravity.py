@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import clamp, is_positive, log_volume
-from wellspark.functions.text import canonical_label, zero_pad
-from wellspark.functions.wells import COUNTY_WIDTH
+from wellspark.functions.text import canonical_label
 from wellspark.operators.cleaning import identified_wells, with_api_number
 from wellspark.workspace import materialize
 
@@ -69,7 +68,7 @@ def _oil_zones(production: DataFrame) -> DataFrame:
         .where(F.col("oil_prod") > 0)
         .withColumns(
             {
-                "county": zero_pad(F.col("api_county_code"), COUNTY_WIDTH),
+                "county": F.substring_index("api_num", "-", 2),
                 "formation": canonical_label(F.col("formation_code")),
                 "gravity": F.when(is_positive(F.col("oil_gravity")), F.col("oil_gravity")),
             }

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MATCHES_PER_TASK = 100_000
+ROWS_PER_TASK = 100_000
 
 # A key is hot only above this share of all rows. Fewer than 10,000 keys can be, which bounds their broadcast.
 HOT_KEY_SHARE = 1 / 10_000
@@ -28,38 +28,40 @@ def skew_safe(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The keys that have too many rows for one task, with the number of ``_pieces`` to deal them into."""
+    sizes = rows.groupBy(*keys).count()
+    threshold = F.greatest(rows.agg(F.count("*")).scalar() * HOT_KEY_SHARE, F.lit(rows_per_task))
+    pieces = F.ceil(F.col("count") / rows_per_task).alias("_pieces")
+    return sizes.where(F.col("count") > threshold).select(*keys, pieces)
+
+
 def fan_out_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: Literal["left", "full"],
-    matches_per_task: int = MATCHES_PER_TASK,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: Literal["left", "full"], hot_keys: DataFrame
 ) -> DataFrame:
     """An outer equi-join in which one key may hold a large part of ``right``.
 
     Adaptive execution cannot split the null-supplying side of an outer join. So the right rows of each hot
     key are dealt into salted pieces and its left rows are copied to every piece. Other keys keep salt 0
     and are not copied. The result is exactly that of the plain join.
+
+    Args:
+        hot_keys: From :func:`find_hot_keys`. Every left row with one of these keys must have a match.
     """
-    sizes = right.groupBy(*keys).count()
-    threshold = F.greatest(sizes.agg(F.sum("count")).scalar() * HOT_KEY_SHARE, F.lit(matches_per_task))
-    hot_keys = F.broadcast(
-        sizes.where(F.col("count") > threshold).select(
-            *keys, F.ceil(F.col("count") / matches_per_task).alias("_pieces")
-        )
-    )
+    hot_columns = hot_keys.drop("_pieces").columns
     pieces = F.coalesce("_pieces", F.lit(1))
     row_hash = F.xxhash64(*right.columns)
     never_matches = reduce(or_, map(F.isnull, keys))
-    dealt = right.join(hot_keys, list(keys), "left").select(
-        *right.columns,
-        F.when(never_matches, row_hash).otherwise(F.pmod(row_hash, pieces)).alias("_salt"),
-        F.lit(True).alias("_matched"),
+    salt = F.when(never_matches, row_hash).otherwise(F.pmod(row_hash, pieces))
+    dealt = (
+        right.join(F.broadcast(hot_keys), hot_columns, "left")
+        .withColumns({"_salt": salt, "_matched": F.lit(True)})
+        .drop("_pieces")
     )
-    copied = left.join(hot_keys, list(keys), "left").withColumn(
+    copied = left.join(F.broadcast(hot_keys), hot_columns, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )
-    # A hot key has matches by definition, so an unmatched copy has only met an empty piece.
+    # A hot key has matches, so an unmatched copy has only met an empty piece.
     return (
         copied.join(dealt, [*keys, "_salt"], how)
         .where(F.col("_pieces").isNull() | F.col("_matched"))
@@ -68,7 +70,11 @@ def fan_out_join(
 
 
 def join_completions(
-    summary: DataFrame, snapshot: DataFrame, years: Column | None = None, scope: Sequence[str] = ()
+    summary: DataFrame,
+    snapshot: DataFrame,
+    years: Column | None = None,
+    scope: Sequence[str] = (),
+    hot_wells: DataFrame | None = None,
 ) -> DataFrame:
     """Attach one completions snapshot to the well summaries of every year.
 
@@ -79,7 +85,11 @@ def join_completions(
         years: An array of all report years, evaluated on the snapshot's rows. If given, completions
             without production appear as well, once in each year in which they have none.
         scope: Columns of both sides that keep independent reports apart.
+        hot_wells: The snapshot's hot keys, where they can be found more cheaply, as from its raw rows.
     """
+    if hot_wells is None:
+        hot_wells = find_hot_keys(snapshot, [*scope, "api_num"])
+    hot_keys = hot_wells.withColumnRenamed("api_num", "_well")
     details = {
         name: f"{name}_right" if name in summary.columns else name
         for name in snapshot.columns
@@ -89,8 +99,8 @@ def join_completions(
     completions = snapshot.withColumn("_well", F.col("api_num")).withColumnsRenamed(details)
     if years is None:
         matchable = completions.where(F.col("_well").isNotNull()).drop("report_year")
-        joined = fan_out_join(wells, matchable, [*scope, "_well"], "left")
+        joined = fan_out_join(wells, matchable, [*scope, "_well"], "left", hot_keys)
     else:
         yearly = completions.withColumn("report_year", F.explode(years))
-        joined = fan_out_join(wells, yearly, [*scope, "report_year", "_well"], "full")
+        joined = fan_out_join(wells, yearly, [*scope, "report_year", "_well"], "full", hot_keys)
     return joined.select(*summary.columns, *details.values())

@@ -17,7 +17,7 @@ from wellspark.operators.cleaning import (
     require_columns,
     with_api_number,
 )
-from wellspark.operators.joins import join_completions
+from wellspark.operators.joins import find_hot_keys, join_completions
 from wellspark.operators.rollup import (
     by_well,
     well_days,
@@ -82,10 +82,11 @@ def annual_well_report(
     for table, rows in (("production", production), ("completions", completions)):
         require_columns(rows, ["report_year", *options.source_columns[table]], table)
     summary = production_summary(select_report_years(production, options.years), options)
-    snapshot = clean_completions(latest_snapshot(completions, options.years), options)
+    listed = latest_snapshot(completions, options.years)
+    snapshot, hot_wells = clean_completions(listed, options), find_hot_keys(listed, ["api_num"])
     if options.remove_co2_wells:
-        return join_completions(filter_producing_wells(summary), snapshot)
-    return join_completions(summary, snapshot, years=F.lit(list(options.years)))
+        return join_completions(filter_producing_wells(summary), snapshot, hot_wells=hot_wells)
+    return join_completions(summary, snapshot, years=F.lit(list(options.years)), hot_wells=hot_wells)
 
 
 def write_annual_well_report(

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.options import DEFAULT_OPTIONS, ReportOptions
 from wellspark.plans import report
+from wellspark.sources.report_csv import read_yearly_csv, write_yearly_csv
 from wellspark.sources.tables import read_table
 from wellspark.workspace import new_folder
 
+# The rows of a spreadsheet, less one for the header.
+SPREADSHEET_ROWS = 2**20 - 1
+
 # A narrow report on flaring. Keeping formation_code lets equal figures of different formations both count.
 FLARING_OPTIONS = ReportOptions(
     years=(2016, 2019, 2021),
@@ -61,3 +65,11 @@ def annual_well_report_unfiltered(spark: SparkSession, data_dir: str, output_dir
 def annual_well_report_custom(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a report with its own years and columns: oil, gas and flaring by county."""
     return annual_well_report(spark, data_dir, output_dir, FLARING_OPTIONS)
+
+
+def export_yearly_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the report in files small enough for a spreadsheet, and return it as parsed back from them."""
+    rows = report.annual_well_report(*(read_table(spark, data_dir, name) for name in ("production", "completions")))
+    output_dir = output_dir or new_folder(spark, "export")
+    write_yearly_csv(rows, output_dir, rows_per_file=SPREADSHEET_ROWS)
+    return read_yearly_csv(spark, output_dir, rows.schema)

@@ -8,7 +8,7 @@ from wellspark.plans.report import annual_well_report
 from wellspark.refresh.stages import VERSION_YEAR
 from wellspark.refresh.store import FeedStore
 from wellspark.schemas import COMPLETIONS, DATABASE_TABLES, MEASURES, PRODUCTION
-from wellspark.sources.databases import EXTRA_COLUMNS
+from wellspark.sources.databases import EXTRA_COLUMNS, listed_columns
 from wellspark.sources.versioned import no_rows
 
 _CONTROL_TOTALS = (
@@ -34,30 +34,30 @@ def control_totals(store: FeedStore) -> DataFrame:
 
     They are taken from the written Parquet, so they can be held against the source databases.
     """
-    if store.convert.is_empty():
+    if not store.convert.exists():
         return store.spark.createDataFrame([], _CONTROL_TOTALS)
     return union_all(_table_totals(store, table) for table in DATABASE_TABLES)
 
 
 def _table_totals(store: FeedStore, table: str) -> DataFrame:
     rows = store.convert.read_current(table)
-    known = DATABASE_TABLES[table]
-    filled = F.map_from_arrays(F.lit(list(known)), F.array(*map(F.count, known)))
-    measures = [name for name in known if name in MEASURES]
-    column = F.col("column_name")
+    filled = ", ".join(f"'{name}', count({name})" for name in DATABASE_TABLES[table])
+    summed = ", ".join(f"'{name}', sum({name})" for name in DATABASE_TABLES[table] if name in MEASURES)
     years = rows.groupBy(*VERSION_YEAR).agg(
-        F.count("*").alias("n_rows"), filled.alias("filled"), *(F.sum(name).alias(name) for name in measures)
+        F.count("*").alias("n_rows"),
+        F.expr(f"map({filled}) AS filled"),
+        F.expr(f"CAST(map({summed}) AS map<string, double>) AS summed"),
     )
     extras = (
         rows.select(*VERSION_YEAR, F.explode(F.map_keys(EXTRA_COLUMNS)).alias("column_name"))
         .groupBy(*VERSION_YEAR, "column_name")
         .count()
     )
-    total = F.coalesce(*(F.when(column == name, F.coalesce(name, F.lit(0.0))) for name in measures), F.lit(None))
+    column = F.col("column_name")
     return (
         store.convert.current_versions()
         .select("feed_id", "run_id", F.inline("files"))
-        .select(*VERSION_YEAR, F.explode(f"{table}_columns").alias("column_name"))
+        .select(*VERSION_YEAR, F.explode(listed_columns(F.col("drift"), table)).alias("column_name"))
         .join(years, list(VERSION_YEAR), "left")
         .join(extras, [*VERSION_YEAR, "column_name"], "left")
         .select(
@@ -67,14 +67,14 @@ def _table_totals(store: FeedStore, table: str) -> DataFrame:
             "column_name",
             F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
             F.coalesce(F.col("filled")[column], "count", F.lit(0)).alias("n_filled"),
-            total.cast("double").alias("total"),
+            F.when(column.isin(*MEASURES), F.coalesce(F.col("summed")[column], F.lit(0.0))).alias("total"),
         )
     )
 
 
 def current_reports(store: FeedStore) -> DataFrame:
     """Each feed's current annual well report, parsed from its CSV files."""
-    if store.export.is_empty():
+    if not store.export.exists():
         report = annual_well_report(no_rows(store.spark, PRODUCTION), no_rows(store.spark, COMPLETIONS))
         return report.select(F.lit(None).cast("long").alias("feed_id"), "*")
     return store.export.read_current("reports").drop("run_id", "write_id")

@@ -2,15 +2,18 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.options import DEFAULT_NAMING, ArchiveNaming
-from wellspark.refresh.runs import ARCHIVE_KEY, inspect_requested, last_per_feed, missing_columns, sound_runs
-from wellspark.schemas import DATABASE_TABLES, OPTIONAL_COLUMNS, REQUIRED_COLUMNS
+from wellspark.refresh.runs import ARCHIVE_KEY, inspect_requested, last_per_feed, sound_runs
+from wellspark.schemas import DATABASE_TABLES, REQUIRED_COLUMNS
 from wellspark.sources.archives import read_archived_rows
+from wellspark.sources.databases import DRIFT, MISSING_REQUIRED, lacking_columns
 from wellspark.workspace import materialize
 
+UNREADABLE = "unreadable"
+
 
 class StackedYears(NamedTuple):
     """The rows of all usable years, and a row with the reason for each year left out."""
@@ -23,28 +26,11 @@ def database_schema_drift(
     runs: DataFrame, archives: DataFrame, naming: ArchiveNaming = DEFAULT_NAMING
 ) -> DataFrame:
     """One row for each missing or unexpected column of each distinct database, or one if it is unreadable."""
-
-    def findings(kind: str, table: str | None, names: Column) -> Column:
-        return F.transform(
-            names,
-            lambda name: F.struct(
-                F.lit(table).alias("table_name"), name.alias("column_name"), F.lit(kind).alias("finding")
-            ),
-        )
-
-    departures = []
-    for table, expected in DATABASE_TABLES.items():
-        listed = F.col(f"{table}_columns")
-        departures += [
-            findings("missing_required", table, missing_columns(listed, REQUIRED_COLUMNS[table])),
-            findings("missing_optional", table, missing_columns(listed, OPTIONAL_COLUMNS)),
-            findings("extra", table, F.array_except(listed, F.lit(list(expected)))),
-        ]
-    unreadable = findings("unreadable", None, F.array(F.lit(None)))
+    unreadable = F.array(F.struct(F.lit(None), F.lit(None), F.lit(UNREADABLE))).cast(DRIFT)
     return (
         inspect_requested(runs, archives, naming, open_databases=True)
         .where(F.col("db_sha256").isNotNull())
-        .select("feed_id", "report_year", "db_sha256", F.inline(F.coalesce(F.concat(*departures), unreadable)))
+        .select("feed_id", "report_year", "db_sha256", F.inline(F.coalesce("drift", unreadable)))
         .distinct()
     )
 
@@ -56,8 +42,8 @@ def stack_latest_years(
 
     A year whose database is unreadable, or whose table lacks a required column, is rejected on its own.
     """
-    missing = missing_columns(F.col(f"{table}_columns"), REQUIRED_COLUMNS[table])
-    reason = F.when(missing.isNull(), "unreadable").when(F.size(missing) > 0, "missing_required")
+    missing = lacking_columns(F.col("drift"), table, REQUIRED_COLUMNS[table])
+    reason = F.when(missing.isNull(), UNREADABLE).when(F.size(missing) > 0, MISSING_REQUIRED)
     years = (
         last_per_feed(sound_runs(runs, archives, naming, open_databases=True))
         .select("feed_id", "run_id", F.inline("files"))

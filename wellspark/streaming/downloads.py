@@ -9,8 +9,7 @@ from wellspark.operators.ordering import with_previous_value
 from wellspark.schemas import ARCHIVES
 from wellspark.sources.archives import zip_files
 from wellspark.sources.versioned import KeyedTable
-from wellspark.streaming.runtime import Landing
-from wellspark.workspace import materialize
+from wellspark.streaming.runtime import Landing, reads_batch_repeatedly
 
 YEARLY_ARCHIVE = ["feed_id", "file_name"]
 DOWNLOAD_ORDER = ("fetched_at", "run_id")
@@ -46,11 +45,11 @@ def watch_archive_changes(runs: DataFrame, landing: Landing, state_dir: str) ->
     history = KeyedTable(spark, f"{state_dir}/downloads", ("run_id", "file_name"))
     changes = changes_table(spark, state_dir)
 
-    def store(batch: DataFrame) -> None:
-        arrived = materialize(batch.join(runs.select("run_id", "feed_id"), "run_id"), "downloads")
+    @reads_batch_repeatedly
+    def store(arrived: DataFrame) -> None:
         history.upsert(arrived)
         touched = skew_safe(arrived.select(*YEARLY_ARCHIVE).distinct())
         changes.upsert(archive_changes(history.read().join(touched, YEARLY_ARCHIVE, "left_semi")))
 
-    downloads = zip_files(landing.read(spark, ARCHIVES))
-    return landing.start_updates(downloads.withColumn("sha256", F.sha2("content", 256)).drop("content"), store)
+    hashed = zip_files(landing.read(spark, ARCHIVES)).withColumn("sha256", F.sha2("content", 256)).drop("content")
+    return landing.start_updates(hashed.join(runs.select("run_id", "feed_id"), "run_id"), store)

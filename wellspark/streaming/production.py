@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wellspark.functions.numeric import sums
 from wellspark.functions.wells import has_production_days
-from wellspark.operators.joins import join_completions, same_key
+from wellspark.operators.joins import find_hot_keys, join_completions, same_key
 from wellspark.operators.years import latest_snapshot, select_report_years
 from wellspark.options import DEFAULT_OPTIONS, ReportOptions
 from wellspark.plans.reissues import newest_issues, select_issues
 from wellspark.plans.report import clean_completions, formation_rates, production_summary
 from wellspark.schemas import PRODUCTION, PRODUCTION_REISSUES
 from wellspark.sources.versioned import KeyedTable, YearlyTable, no_rows
-from wellspark.streaming.runtime import Landing
+from wellspark.streaming.runtime import Landing, reads_batch_repeatedly
 from wellspark.workspace import materialize
 
 
@@ -48,9 +48,11 @@ def maintain_annual_well_report(
     spark = completions.sparkSession
     table = report_table(spark, table_dir)
     snapshot = materialize(clean_completions(latest_snapshot(completions, options.years), options), "snapshot")
+    hot_wells = materialize(find_hot_keys(snapshot, ["api_num"]), "hot-wells")
 
     def store(wells: DataFrame) -> None:
-        table.upsert(join_completions(wells, snapshot), delete_if=~has_production_days(F.col("prod_days")))
+        rows = join_completions(wells, snapshot, hot_wells=hot_wells)
+        table.upsert(rows, delete_if=~has_production_days(F.col("prod_days")))
 
     filings = select_report_years(landing.read(spark, PRODUCTION), options.years)
     return landing.start_updates(production_summary(filings, options), store)
@@ -64,8 +66,8 @@ def maintain_reissue_totals(spark: SparkSession, landing: Landing, totals: Yearl
     """
     keys = ("report_year", "operator_num", "issued_at")
 
-    def store(batch: DataFrame) -> None:
-        changed = materialize(batch, "issue-totals")
+    @reads_batch_repeatedly
+    def store(changed: DataFrame) -> None:
         stored = totals.issues()
         issues = {
             year: moment for year, moment in newest_issues(changed).items() if moment >= stored.get(year, moment)

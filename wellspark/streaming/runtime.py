@@ -52,6 +52,18 @@ class Landing:
         return self.start(rows.sparkSession, writer)
 
 
+def reads_batch_repeatedly(store: Callable[[DataFrame], None]) -> Callable[[DataFrame], None]:
+    """Keep each batch cached while ``store`` works on it, so that it is computed once."""
+
+    def store_cached(batch: DataFrame) -> None:
+        try:
+            store(batch.persist())
+        finally:
+            batch.unpersist()
+
+    return store_cached
+
+
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the user has not set, just long enough for a starting stream to copy them."""
