@@ -38,6 +38,12 @@ def canonical_label(text: Column) -> Column:
     return F.upper(F.trim(text))
 
 
+def matches_whole(text: Column, pattern: str) -> Column:
+    """Whether the whole text fits a regular expression; never null."""
+    # Unlike $, \z does not overlook a trailing line break.
+    return text.isNotNull() & text.rlike(rf"\A(?:{pattern})\z")
+
+
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The names of the true conditions, in the order given, joined by commas; empty if there are none."""
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

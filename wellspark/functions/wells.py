@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import float_divide
-from wellspark.functions.text import concat_strict, zero_pad
+from wellspark.functions.text import concat_strict, matches_whole, zero_pad
 
 # The well key: the state's code, then county, sequence and sidetrack numbers of at least these widths.
 STATE_CODE = "05"
@@ -33,6 +33,12 @@ def api_number(county: Column, sequence: Column, sidetrack: Column, state: str =
     return concat_strict("-", surface_api_number(county, sequence, state), zero_pad(sidetrack, SIDETRACK_WIDTH))
 
 
+def is_well_formed_key(api_num: Column) -> Column:
+    """Whether a well key has all its parts, in digits and at full width; never null."""
+    parts = (f"[0-9]{{{width},}}" for width in (COUNTY_WIDTH, SEQUENCE_WIDTH, SIDETRACK_WIDTH))
+    return matches_whole(api_num, "-".join([STATE_CODE, *parts]))
+
+
 def barrels_oil_equivalent(oil: Column, gas: Column) -> Column:
     """Oil and gas together, as barrels of oil of the same energy."""
     return oil.cast("double") + gas.cast("double") / MCF_PER_BARREL

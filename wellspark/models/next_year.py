@@ -18,14 +18,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import clamp, days_in_year, is_positive
+from wellspark.functions.wells import is_well_formed_key
 from wellspark.operators.cleaning import identified_wells
 from wellspark.plans.history import well_timeline, year_after, year_before
 from wellspark.workspace import materialize
 
-FEATURES = ("log_boe", "downtime", "last_change", "drift", "outlier", "is_new", "was_idle")
+# Features as SQL over the columns of well_years. A difference in log output beyond 1, a factor of 2.7, is more
+# likely a misfiled figure than a trend, so it is split off.
+FEATURES = {
+    "level": "log_boe",
+    "change": "greatest(least(from_last_year, 1), -1)",
+    "drift": "greatest(least(from_norm, 1), -1)",
+    "outlier": "greatest(from_norm - 1, 0)",
+    # A short year is normal for a well that has just started, and a sign of trouble for any other.
+    "newcomer": "double(is_new)",
+    "late_start": "if(is_new, -ln(uptime), 0)",
+    "downtime": "if(is_new, 0, -ln(uptime))",
+    "interruptions": "if(is_new, 0, sqrt(1 - uptime))",
+    "unknown_days": "double(NOT has_days)",
+    # A mistyped key makes a well that is gone again by the next year.
+    "mistyped": "double(NOT has_sound_key)",
+}
 
-# A difference in log output beyond this is more likely a misfiled figure than a trend.
-TREND_LIMIT = 1.0
 # Residuals below this are weighted as in ordinary least squares, which keeps the weights finite.
 SMALL_RESIDUAL = 0.05
 REWEIGHTING_PASSES = 4
@@ -40,35 +54,29 @@ class LinearModel:
     weights: Sequence[float] = ()
 
     def score(self) -> Column:
-        """The model's value for each row of :func:`well_years`."""
+        """The model's value for each row that has the features."""
         terms = (f"{weight!r}D * {name}" for name, weight in zip(FEATURES, self.weights))
         return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
 
 
 def well_years(summary: DataFrame) -> DataFrame:
-    """Each summary row with its features, which look only backwards, and the outcome ``next_boe``."""
-    producing = is_positive(F.col("boe_prod"))
-    years = summary.withColumn("log_boe", F.when(producing, F.log1p("boe_prod")))
-    earlier = [F.lag("log_boe", back).over(well_timeline()) for back in (1, 2, 3)]
-    # The well's norm is the median of its last three years, or the lower of two.
-    from_norm = F.col("log_boe") - F.least(*(F.greatest(*pair) for pair in combinations(earlier, 2)))
-    drift = clamp(from_norm, -TREND_LIMIT, TREND_LIMIT)
-    uptime = F.when(F.col("prod_days") > 0, F.col("prod_days") / days_in_year(F.col("report_year")))
-    features = {
-        "log_boe": F.col("log_boe"),
-        "downtime": -F.log(F.least(uptime, F.lit(1.0))),
-        "last_change": clamp(F.col("log_boe") - year_before("log_boe"), -TREND_LIMIT, TREND_LIMIT),
-        "drift": drift,
-        "outlier": F.greatest(from_norm - drift, F.lit(0.0)),
-        "is_new": F.lag("report_year").over(well_timeline()).isNull(),
-        "was_idle": ~is_positive(year_before("boe_prod")),
-    }
-    return years.select(
+    """Each summary row with what the features need, looking only backwards, and the outcome ``next_boe``."""
+    log_boe, days = F.col("log_boe"), F.col("prod_days")
+    earlier = [F.lag(log_boe, back).over(well_timeline()) for back in (1, 2, 3)]
+    # The median of the well's last three years, or the lower of two.
+    norm = F.least(*(F.greatest(*pair) for pair in combinations(earlier, 2)))
+    return summary.withColumn("log_boe", F.when(is_positive(F.col("boe_prod")), F.log1p("boe_prod"))).select(
         "api_num",
         "report_year",
         "boe_prod",
+        "log_boe",
         year_after("boe_prod").alias("next_boe"),
-        *(F.coalesce(features[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES),
+        F.min("report_year").over(well_timeline()).alias("first_year"),
+        F.zeroifnull(log_boe - year_before("log_boe")).alias("from_last_year"),
+        F.zeroifnull(log_boe - norm).alias("from_norm"),
+        F.least(F.when(days > 0, days / days_in_year(F.col("report_year"))), F.lit(1.0)).alias("uptime"),
+        (days > 0).eqNullSafe(True).alias("has_days"),
+        is_well_formed_key(F.col("api_num")).alias("has_sound_key"),
     )
 
 
@@ -120,9 +128,15 @@ def predict_well_shut_in(summary: DataFrame) -> DataFrame:
 def _hold_out_last_year(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Producing well-years whose outcome lies before the last year, and those whose outcome lies in it."""
     years = materialize(well_years(summary), "well-years")
-    last_year = years.agg(F.max("report_year")).first()[0] or 0
-    producing = identified_wells(years).where(is_positive(F.col("boe_prod")))
+    first_year, last_year = (year or 0 for year in years.agg(F.min("report_year"), F.max("report_year")).first())
     year = F.col("report_year")
+    producing = (
+        identified_wells(years)
+        .where(F.col("log_boe").isNotNull())
+        # In the first year on record every well appears for the first time, but few of them are new.
+        .withColumn("is_new", (year == F.col("first_year")) & (year > first_year))
+        .selectExpr("*", *(f"{expression} AS {name}" for name, expression in FEATURES.items()))
+    )
     return producing.where(year < last_year - 1), producing.where(year == last_year - 1)
 
 

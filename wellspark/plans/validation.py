@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.geo import is_located
 from wellspark.functions.numeric import days_in_year
-from wellspark.functions.text import concat_strict, names_that_hold
-from wellspark.functions.wells import STATE_CODE, is_placeholder_date
+from wellspark.functions.text import concat_strict, matches_whole, names_that_hold
+from wellspark.functions.wells import is_placeholder_date, is_well_formed_key
 from wellspark.schemas import WELL_KEY_PARTS
 
 
@@ -25,7 +25,7 @@ def production_faults() -> dict[str, Column]:
     days, oil, gas, water = map(F.col, ("prod_days", "oil_prod", "gas_prod", "water_prod"))
     key = concat_strict("-", *map(F.col, WELL_KEY_PARTS))
     return {
-        "bad_key": _is_not_like(key, "[0-9]+-[0-9]+-[0-9]+"),
+        "bad_key": ~matches_whole(key, "[0-9]+-[0-9]+-[0-9]+"),
         "no_operator": F.isnull("operator_num"),
         "bad_days": (days < 0) | (days > days_in_year(F.col("report_year"))),
         "volume_without_days": (days.isNull() | (days == 0)) & ((oil != 0) | (gas != 0)),
@@ -37,18 +37,13 @@ def completion_faults() -> dict[str, Column]:
     """What can be wrong with a completion row, by name. A rule that evaluates to null is not broken."""
     started = F.col("first_prod_date")
     return {
-        "bad_key": _is_not_like(F.col("api_num"), STATE_CODE + "-[0-9]{3,}-[0-9]{5,}-[0-9]{2,}"),
+        "bad_key": ~is_well_formed_key(F.col("api_num")),
         "bad_location": ~is_located(F.col("lat"), F.col("long")),
         # A snapshot is taken during the following year, so it can know of wells that started then.
         "bad_date": is_placeholder_date(started) | (F.year(started) - 1 > F.col("report_year")),
     }
 
 
-def _is_not_like(text: Column, pattern: str) -> Column:
-    # Unlike $, \z does not overlook a trailing line break.
-    return text.isNull() | ~text.rlike(rf"\A{pattern}\z")
-
-
 def with_reasons(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """Add ``reasons``: the names of the row's faults, joined by commas; empty for a sound row."""
     return rows.withColumn("reasons", names_that_hold(faults))
