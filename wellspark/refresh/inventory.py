@@ -77,4 +77,4 @@ def current_reports(store: FeedStore) -> DataFrame:
     if not store.export.exists():
         report = annual_well_report(no_rows(store.spark, PRODUCTION), no_rows(store.spark, COMPLETIONS))
         return report.select(F.lit(None).cast("long").alias("feed_id"), "*")
-    return store.export.read_current("reports").drop("run_id", "write_id")
+    return store.export.read_current("reports").drop("run_id")

@@ -1,6 +1,6 @@
 """What the streaming jobs share: the file source, the trigger and the state store."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -28,12 +28,15 @@ class Landing:
         files_per_batch: The most files that one batch takes; by default all that are new.
         interval: Keep running and look for files this often, such as ``"1 minute"``. By default the job
             stops once it has taken in the files that are there.
+        state_partitions: How many ways the state is split; by default ``spark.sql.shuffle.partitions``. The first
+            start fixes it for the life of the checkpoint, so choose it for the size that the state will reach.
     """
 
     folder: str
     checkpoint_dir: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows."""
@@ -43,7 +46,10 @@ class Landing:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream of these rows."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_store_defaults(spark):
+        settings = {key: value for key, value in STATE_STORE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _while_starting(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_dir)
 
     def start_updates(self, rows: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
@@ -65,13 +71,16 @@ def reads_batch_repeatedly(store: Callable[[DataFrame], None]) -> Callable[[Data
 
 
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the user has not set, just long enough for a starting stream to copy them."""
-    unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_STORE_DEFAULTS[key])
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings just long enough for a starting stream to take its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
