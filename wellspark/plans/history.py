@@ -61,14 +61,14 @@ def well_type_transitions(summary: DataFrame) -> DataFrame:
     arrival = F.struct(year, F.coalesce("type_before", F.lit(ABSENT)), well_type)
     departure = F.when(F.isnull("type_after"), F.struct(year + 1, well_type, F.lit(ABSENT)))
     move = "struct<report_year: int, from_type: string, to_type: string>"
-    # Rows without a key are no wells, but they show that their year was filed. The result of the
-    # aggregation has a row per year and pair of types, so its years can be compared in one small window.
+    # Rows without a key are not counted as wells, but they still show that their year was filed.
     moves = (
         summary.withColumns({"type_before": year_before("well_type"), "type_after": year_after("well_type")})
         .select("api_num", F.inline(F.array_compact(F.array(arrival.cast(move), departure.cast(move)))))
         .groupBy("report_year", "from_type", "to_type")
         .agg(F.count("api_num").alias("wells"))
     )
+    # Keep the years that were filed, as was the year before. By now a year is one row per pair of types.
     whole_year = Window.partitionBy("report_year")
     filed_before, filed = (F.bool_or(F.col(side) != ABSENT).over(whole_year) for side in ("from_type", "to_type"))
     return (

@@ -29,28 +29,40 @@ def completions_snapshot_diff(completions: DataFrame) -> DataFrame:
 
 
 def _diff(listed: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The changes between each two neighbours in ``years``."""
     all_years = F.lit(list(years)).cast("array<int>")
-    position = F.array_position(all_years, F.col("report_year")).cast("int") - 1
-    year_bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
-    rows = select_report_years(listed, years).groupBy("api_num", *DETAILS).agg(F.bit_or(year_bit).alias("years"))
-    values = rows.groupingSets([["api_num", name] for name in DETAILS], "api_num", *DETAILS).agg(
-        F.bit_or("years").alias("years"), *((F.grouping(name) == 0).alias(f"is_{name}") for name in DETAILS)
-    )
-    comes_or_goes = F.col("years").bitwiseXOR(F.shiftleft("years", 1))
-    wells = values.groupBy("api_num").agg(
-        F.bit_or("years").alias("years"),
-        *(F.bit_or(F.when(F.col(f"is_{name}"), comes_or_goes)).alias(name) for name in DETAILS),
-    )
 
-    def holds(year_set: str, years_back: int = 0) -> Column:
-        return F.getbit(year_set, F.col("index") + 1 - years_back) == 1
+    def includes(year_set: str, years_back: int = 0) -> Column:
+        return F.getbit(year_set, F.greatest(F.col("position") - years_back, F.lit(0))) == 1
 
-    now, before = holds("years"), holds("years", years_back=1)
-    changed_columns = F.when(now & before, names_that_hold({name: holds(name) for name in sorted(DETAILS)}))
+    now, before = includes("years"), includes("years", years_back=1)
+    changed_columns = F.when(now & before, names_that_hold({name: includes(name) for name in sorted(DETAILS)}))
     change = F.when(now & ~before, "added").when(before & ~now, "removed").when(changed_columns != "", "changed")
-    later_years = F.posexplode(F.slice(all_years, 2, YEARS_PER_PASS)).alias("index", "report_year")
     return (
-        wells.select("*", later_years)
+        _year_sets(select_report_years(listed, years), all_years)
+        .select("*", F.posexplode(all_years).alias("position", "report_year"))
+        .where(F.col("position") > 0)
         .select("report_year", "api_num", change.alias("change"), changed_columns.alias("changed_columns"))
         .where(F.col("change").isNotNull())
     )
+
+
+def _year_sets(listed: DataFrame, all_years: Column) -> DataFrame:
+    """Per well, the ``years`` that list it and, for each detail, the years in which a value came or went.
+
+    Bit n of a set stands for the year at position n of ``all_years``.
+    """
+    position = F.array_position(all_years, F.col("report_year")).cast("int") - 1
+    year_bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    rows = listed.groupBy("api_num", *DETAILS).agg(F.bit_or(year_bit).alias("years"))
+    values = rows.groupingSets([["api_num", name] for name in DETAILS], "api_num", *DETAILS).agg(
+        F.bit_or("years").alias("years"), *(F.expr(f"grouping({name}) = 0 AS is_{name}") for name in DETAILS)
+    )
+    return (
+        values.withColumn("came_or_went", F.col("years").bitwiseXOR(F.shiftleft("years", 1)))
+        .groupBy("api_num")
+        .agg(
+            F.bit_or("years").alias("years"),
+            *(F.expr(f"bit_or(came_or_went) FILTER (WHERE is_{name}) AS {name}") for name in DETAILS),
+        )
+    )

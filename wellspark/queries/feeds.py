@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellspark.options import DEFAULT_NAMING, ArchiveNaming
 from wellspark.refresh import inventory, layouts, lineage, runs
 from wellspark.refresh.job import RefreshSettings, refresh
 from wellspark.refresh.store import CONVERT, EXTRACT, FeedStore
@@ -14,9 +15,19 @@ from wellspark.workspace import new_folder
 logger = logging.getLogger(__name__)
 
 
-def scan_yearly_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's years matched to its downloads by file name, showing which are missing."""
-    return runs.scan_yearly_archives(*_runs_and_archives(spark, data_dir))
+def scan_yearly_archives(
+    spark: SparkSession, data_dir: str, naming: ArchiveNaming = DEFAULT_NAMING, archive_dir: str | None = None
+) -> DataFrame:
+    """Each run's years matched to its downloads by file name, showing which are missing.
+
+    Args:
+        archive_dir: Take the downloads from this folder's ``run_id=<number>`` subfolders instead of their table.
+    """
+    if archive_dir:
+        downloads = archives.read_archive_folder(spark, archive_dir)
+    else:
+        downloads = read_table(spark, data_dir, "archives")
+    return runs.scan_yearly_archives(read_table(spark, data_dir, "refresh_runs"), downloads, naming)
 
 
 def validate_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Jobs that build stored tables and carry them through reissues. Each starts from an empty ``output_dir``."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.operators.years import last_report_year, latest_snapshot, union_all
+from wellspark.operators.years import latest_snapshot, report_years, select_report_years, union_all
 from wellspark.plans import reissues
 from wellspark.plans.directory import directory_table, upsert_snapshots
 from wellspark.plans.report import production_summary
 from wellspark.sources.tables import read_table
-from wellspark.sources.versioned import CSV, YearlyTable
+from wellspark.sources.versioned import CSV, Draft, YearlyTable
 from wellspark.workspace import new_folder, run_concurrently
 
 
@@ -56,14 +58,10 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
     root = output_dir or new_folder(spark, "summary")
     _publish_first_summary(spark, data_dir, root)
     reissued = read_table(spark, data_dir, "production_reissues")
-    attempts = {
-        "stopped": reissues.draft_reissues,
-        "restarted": reissues.apply_reissues,
-        "repeated": reissues.apply_reissues,
-    }
     seen = []
-    for phase, attempt in attempts.items():
-        attempt(YearlyTable(spark, root), reissued, production_summary)
+    for phase, table_type in (("stopped", _StopsAtPublishing), ("restarted", YearlyTable), ("repeated", YearlyTable)):
+        with suppress(_RehearsedStopError):
+            reissues.apply_reissues(table_type(spark, root), reissued, production_summary)
         seen.append(reissues.version_totals(YearlyTable(spark, root)).withColumn("phase", F.lit(phase)))
     return union_all(seen).select("phase", "report_year", "version_no", "n_rows", "oil_prod", "gas_prod", "boe_prod")
 
@@ -85,11 +83,21 @@ def well_directory(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store one row per well from the earlier snapshots, upsert the newest, and return the table."""
     completions = read_table(spark, data_dir, "completions")
     directory = directory_table(spark, output_dir or new_folder(spark, "directory"))
-    upsert_snapshots(directory, completions.where(F.col("report_year") < last_report_year(completions)))
-    upsert_snapshots(directory, latest_snapshot(completions))
+    years = report_years(completions)
+    upsert_snapshots(directory, select_report_years(completions, years[:-1]))
+    upsert_snapshots(directory, select_report_years(completions, years[-1:]))
     return directory.read()
 
 
+class _RehearsedStopError(Exception):
+    """Ends a refresh at the worst moment, on purpose."""
+
+
+class _StopsAtPublishing(YearlyTable):
+    def publish(self, draft: Draft, fingerprint: str | None = None, keep_other_years: bool = True) -> int:
+        raise _RehearsedStopError
+
+
 def _publish_first_summary(spark: SparkSession, data_dir: str, root: str) -> YearlyTable:
     summaries = YearlyTable(spark, root)
     summaries.replace_years(production_summary(read_table(spark, data_dir, "production")))
