@@ -37,12 +37,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         annual_well_report(spark, args.data_dir, args.output_dir, options)
         return 0
     settings = RefreshSettings(options, naming, last_stage=args.last_stage, folder_per_feed=True)
+    store = FeedStore(spark, args.store_dir)
     try:
-        outcomes = refresh_feed(args.source, FeedStore(spark, args.store_dir), args.feed_id, settings, args.download)
+        outcomes = refresh_feed(args.source, store, args.feed_id, settings, args.download)
     except RunAbortedError as error:
         print(error, file=sys.stderr)
         return 1
-    print(json.dumps(outcomes))
+    print(json.dumps({**outcomes, "reports": store.export.current_folder("reports", args.feed_id)}))
     return int(FAILED in outcomes.values())
 
 

@@ -1,13 +1,19 @@
 """What a feed store holds: its extracted databases, control totals of its tables, and its reports."""
 
+from uuid import uuid4
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wellspark.operators.years import union_all
 from wellspark.plans.report import annual_well_report
 from wellspark.refresh.stages import VERSION_YEAR
 from wellspark.refresh.store import FeedStore
-from wellspark.schemas import COMPLETIONS, DATABASE_TABLES, MEASURES, PRODUCTION
+from wellspark.schemas import COMPLETIONS, DATABASE_TABLES, MEASURES, PRODUCTION, struct_of
+from wellspark.sources.archives import database_name
+from wellspark.sources.blobs import Columns, decode_files
 from wellspark.sources.databases import EXTRA_COLUMNS, listed_columns
 from wellspark.sources.versioned import no_rows
 
@@ -29,6 +35,29 @@ def extracted_databases(store: FeedStore) -> DataFrame:
     )
 
 
+def save_current_databases(store: FeedStore, feed_id: int, folder: str) -> dict[int, str]:
+    """Save a feed's current databases as files, for a JDBC library to open, and return their paths by year.
+
+    The executors write them, so ``folder`` must be an absolute path or a URI that all of them can reach.
+    """
+
+    def save(report_year: int, content: bytes) -> Columns:
+        # A name of its own for each attempt, so that the leftovers of a lost task are never returned.
+        name = f"{report_year}-{uuid4().hex}.mdb"
+        system, base = FileSystem.from_uri(folder)
+        system.create_dir(base)
+        with system.open_output_stream(f"{base}/{name}") as file:
+            file.write(content)
+        return [[f"{folder}/{name}"]]
+
+    databases = (
+        store.extract.read_current("members")
+        .where((F.col("feed_id") == feed_id) & (F.col("member") == database_name(F.col("file_name"))))
+        .select("report_year", "content")
+    )
+    return dict(decode_files(databases, save, databases.columns, struct_of(path=StringType())).collect())
+
+
 def control_totals(store: FeedStore) -> DataFrame:
     """Rows, filled values and, for measures, the sum of each source column of the current converted tables.
 
