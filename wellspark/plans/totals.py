@@ -37,6 +37,7 @@ def operator_year_totals(rates: DataFrame) -> DataFrame:
         F.count_distinct("api_num").alias("wells"), *sums(*VOLUMES)
     )
     operators = materialize(operators, "operator-totals")
+    # One row per year, so this is safe to broadcast.
     years = operators.groupBy("report_year").agg(F.sum("boe_prod").alias("year_boe"))
     shares = operators.join(F.broadcast(years), "report_year").select(
         *operators.columns,
@@ -61,6 +62,10 @@ def county_type_rollup(summary: DataFrame, completions: DataFrame) -> DataFrame:
 def top_wells_by_county(summary: DataFrame, completions: DataFrame, places: int = 10) -> DataFrame:
     """The largest producers of each county and year, with their share of all its producers' output."""
     producers = _with_county(identified_wells(summary).where(is_positive(F.col("boe_prod"))), completions)
+    producers = materialize(
+        producers.select("report_year", "county", "api_num", "well_type", "oil_prod", "gas_prod", "boe_prod"),
+        "county-producers",
+    )
     counties = producers.groupBy("report_year", "county").agg(F.sum("boe_prod").alias("county_boe"))
     by_output = Window.partitionBy("report_year", "county").orderBy(
         gas_equivalent(F.col("oil_prod"), F.col("gas_prod")).desc(), "api_num"

@@ -19,6 +19,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name is inside."""
+        return self._system.exists(self._to_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._system.open(self._to_path(self._path, name))
@@ -36,5 +40,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.has(name) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())

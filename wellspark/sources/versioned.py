@@ -66,6 +66,7 @@ class ManifestLog:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
         self._folder = Folder(spark, f"{root}/manifests")
+        self._last_seen = 0
 
     def versions(self) -> list[int]:
         """The published version numbers, from 1."""
@@ -73,24 +74,29 @@ class ManifestLog:
 
     def latest(self) -> Manifest:
         """The current manifest; empty if nothing has been published."""
-        versions = self.versions()
-        return self._load(versions[-1]) if versions else {}
+        # A stream's table gathers thousands of manifests, so they are listed once and then followed one by one.
+        self._last_seen = self._last_seen or max(self.versions(), default=0)
+        while self._folder.has(_file_name(self._last_seen + 1)):
+            self._last_seen += 1
+        return self.get(self._last_seen) if self._last_seen else {}
 
     def get(self, version: int | None = None) -> Manifest:
         """The manifest of a published version, by default the current one."""
-        versions = self.versions()
-        if not versions or (version is not None and version not in versions):
-            raise LookupError(f"{self._root} has no such version; it has {versions or 'none'}")
-        return self._load(version or versions[-1])
+        if version is None and (current := self.latest()):
+            return current
+        if version is None or not self._folder.has(_file_name(version)):
+            raise LookupError(f"{self._root} has no version {version or 'yet'}")
+        return json.loads(self._folder.read_text(_file_name(version)))
 
     def publish(self, previous: Manifest, **content: Any) -> int:
         """Publish the successor of ``previous``. Fails if another writer has already done so."""
         version = previous.get("version", 0) + 1
-        self._folder.create_text(f"{version:010}.json", json.dumps({"version": version, **content}))
+        self._folder.create_text(_file_name(version), json.dumps({"version": version, **content}))
         return version
 
-    def _load(self, version: int) -> Manifest:
-        return json.loads(self._folder.read_text(f"{version:010}.json"))
+
+def _file_name(version: int) -> str:
+    return f"{version:010}.json"
 
 
 @dataclass(frozen=True)
