@@ -9,13 +9,16 @@ well's measurement, and one aggregation serves all wells. The totals are whole n
 subtraction exact.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import clamp, is_positive, log_volume
 from wellspark.functions.text import canonical_label
 from wellspark.operators.cleaning import identified_wells, with_api_number
-from wellspark.workspace import materialize
+from wellspark.workspace import materialize, run_concurrently
 
 PEER_GROUPS = (("ratio_class",), ("formation",), ("formation", "county"))
 
@@ -41,13 +44,13 @@ def impute_oil_gravity(production: DataFrame) -> DataFrame:
     estimates = zones.withColumns(own_totals).withColumn(
         "estimate", F.try_divide(overall["units"] - F.col("own_units_0"), overall["n"] - F.col("own_n_0"))
     )
-    for level, keys in enumerate(PEER_GROUPS, start=1):
-        groups = zones.groupBy(*keys).agg(F.sum("units").alias("group_units"), F.sum("n").alias("group_n"))
+    group_totals = run_concurrently(zones.sparkSession, partial(_group_totals, zones), PEER_GROUPS)
+    for level, (keys, groups) in enumerate(zip(PEER_GROUPS, group_totals), start=1):
         peer_units = F.col("group_units") - F.col(f"own_units_{level}")
         peers = F.col("group_n") - F.col(f"own_n_{level}")
         refined = (peer_units + PRIOR_WELLS * F.col("estimate")) / (peers + PRIOR_WELLS)
         estimates = (
-            estimates.join(materialize(groups, "gravity-peers"), list(keys), "left")
+            estimates.join(groups, list(keys), "left")
             .withColumn("estimate", F.coalesce(refined, "estimate"))
             .drop("group_units", "group_n")
         )
@@ -59,6 +62,11 @@ def impute_oil_gravity(production: DataFrame) -> DataFrame:
     )
 
 
+def _group_totals(zones: DataFrame, keys: Sequence[str]) -> DataFrame:
+    totals = zones.groupBy(*keys).agg(F.sum("units").alias("group_units"), F.sum("n").alias("group_n"))
+    return materialize(totals, "gravity-peers")
+
+
 def _oil_zones(production: DataFrame) -> DataFrame:
     """One row per well and formation, with what is known of it apart from gravity, and its mean gravity."""
     zone = ["api_num", "county", "formation"]

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     merges = []
     while True:
         merged = materialize(_merge_into_neighbours(edges, seed=len(merges)), "graph-nodes")
-        edges = materialize(_contract(edges, merged), "graph-edges")
+        edges = materialize(_edges_between_merged(edges, merged), "graph-edges")
         merges.append(merged)
         if edges.count() <= edges_per_task:
             break
@@ -46,7 +46,7 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("target", "hash").alias("component"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _edges_between_merged(edges: DataFrame, merged: DataFrame) -> DataFrame:
     return (
         edges.join(merged.toDF("a", "new_a"), "a")
         .join(merged.toDF("b", "new_b"), "b")

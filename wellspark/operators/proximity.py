@@ -83,9 +83,9 @@ def _linked_cells(points: DataFrame, grid: _Grid) -> DataFrame:
     )
     links = []
     for level in count(1):
-        judged = materialize(_judge(candidates, grid.metres), "box-pairs")
-        links.append(judged.where("linked").select("a", "b"))
-        undecided = judged.where(~F.col("linked")).join(links[-1], ["a", "b"], "left_anti")
+        compared = materialize(_compare(candidates, grid.metres), "box-pairs")
+        links.append(compared.where("linked").select("a", "b"))
+        undecided = compared.where(~F.col("linked")).join(links[-1], ["a", "b"], "left_anti")
         if undecided.isEmpty():
             break
         candidates = _refine(undecided, points, grid, level)
@@ -108,7 +108,7 @@ def _boxes(points: DataFrame, grid: _Grid, level: int, parent: Column) -> DataFr
     )
 
 
-def _judge(candidates: DataFrame, metres: float) -> DataFrame:
+def _compare(candidates: DataFrame, metres: float) -> DataFrame:
     """One row per pair of cells now known to be ``linked``, and one per pair of boxes that still might be."""
     sampled = haversine_metres(
         F.expr("box_a.south - box_b.south"),

@@ -54,11 +54,11 @@ def screen(rows: DataFrame, faults: Mapping[str, Column], output_dir: str) -> Sc
 
     It is one scan and one commit, so the two sets cannot drift apart.
     """
-    judged = with_reasons(rows, faults).withColumn(
+    marked = with_reasons(rows, faults).withColumn(
         "verdict", F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
     )
-    judged.write.partitionBy("verdict", "report_year").parquet(output_dir)
-    stored = rows.sparkSession.read.schema(judged.schema).parquet(output_dir)
+    marked.write.partitionBy("verdict", "report_year").parquet(output_dir)
+    stored = rows.sparkSession.read.schema(marked.schema).parquet(output_dir)
     return Screened(
         accepted=stored.where(F.col("verdict") == "accepted").select(*rows.columns),
         quarantined=stored.where(F.col("verdict") == "quarantined").select(*rows.columns, "reasons"),
