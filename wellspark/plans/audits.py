@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from wellspark.functions.numeric import days_in_year, sums
-from wellspark.functions.text import canonical_label
+from wellspark.functions.text import canonical_label, quoted
 from wellspark.functions.wells import (
     barrels_oil_equivalent,
     classify_well,
@@ -24,33 +24,27 @@ from wellspark.plans.report import clean_completions
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values and numeric range per table, year and column."""
     return union_all(
-        _profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+        _profile(rows, data_type).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
+        for data_type in dict.fromkeys(field.dataType for field in rows.drop("report_year").schema)
     )
 
 
-def _profile(rows: DataFrame) -> DataFrame:
-    """Unpivot to one value column per data type, so that no value is converted, and count in two steps."""
-    fields = [field for field in rows.schema if field.name != "report_year"]
-    types = dict.fromkeys(field.dataType for field in fields)
-    slots = {data_type: f"value_{index}" for index, data_type in enumerate(types)}
-    cells = []
-    for field in fields:
-        cells.append(F.lit(field.name))
-        cells.extend(F.col(field.name) if field.dataType == slot else F.lit(None) for slot in slots)
-    numbers = [F.col(name).cast("double") for slot, name in slots.items() if isinstance(slot, NumericType)]
-    number = F.nanvl(F.coalesce(*numbers, F.lit(None).cast("double")), F.lit(None))
-    is_filled = F.greatest(*(F.col(name).isNotNull() for name in slots.values()), F.lit(False))
+def _profile(rows: DataFrame, data_type: DataType) -> DataFrame:
+    """Profile the columns of one type. So they unpivot without conversion, and each column is still read once."""
+    names = [field.name for field in rows.drop("report_year").schema if field.dataType == data_type]
+    number = "nanvl(double(value), NULL)" if isinstance(data_type, NumericType) else "double(NULL)"
     return (
-        rows.select("report_year", F.stack(F.lit(len(fields)), *cells).alias("column_name", *slots.values()))
-        .groupBy("report_year", "column_name", *slots.values())
+        rows.unpivot("report_year", list(map(quoted, names)), "column_name", "value")
+        .groupBy("report_year", "column_name", "value")
         .count()
         .groupBy("report_year", "column_name")
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.when(is_filled, 0).otherwise(F.col("count"))).alias("n_null"),
-            F.count_if(is_filled).alias("n_distinct"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
+            F.expr("sum(count) AS n_rows"),
+            F.expr("sum(if(value IS NULL, count, 0)) AS n_null"),
+            F.expr("count(value) AS n_distinct"),
+            F.expr(f"min({number}) AS min_value"),
+            F.expr(f"max({number}) AS max_value"),
         )
     )
 
