@@ -1,6 +1,7 @@
 """Stored tables: what a change rewrites, what it leaves alone, and what readers see meanwhile."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,7 +17,7 @@ from wellspark.plans.report import production_summary
 from wellspark.schemas import COMPLETIONS, PRODUCTION, PRODUCTION_REISSUES
 from wellspark.sources.tables import read_table
 from wellspark.sources.versioned import CSV, KeyedTable, ManifestLog, YearlyTable
-from wellspark.workspace import materialize, shared_folder
+from wellspark.workspace import materialize, new_folder, scratch_tables, shared_folder, work_folder
 
 
 def test_replacing_a_year_touches_nothing_else_and_keeps_the_old_version(spark, tmp_path):
@@ -114,3 +115,25 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_a_shared_folder_is_not_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session)
+    assert session.conf == {}
+
+
+def test_outputs_lie_apart_from_working_tables(spark):
+    assert all(work_folder(spark) in path for path in materialize(spark.range(3), "numbers").inputFiles())
+    assert not Path(new_folder(spark, "report")).is_relative_to(Path(work_folder(spark)).parent)
+
+
+def test_scratch_tables_are_freed_and_nothing_else(spark):
+    with scratch_tables(spark, "numbers") as stored:
+        scratch = stored(spark.range(3))
+        files = [Path(name.removeprefix("file:")) for name in scratch.inputFiles()]
+        assert files and all(path.exists() for path in files)
+        lasting = materialize(scratch, "numbers")
+    assert not any(path.exists() for path in files)
+    assert lasting.count() == 3

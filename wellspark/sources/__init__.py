@@ -1,4 +1,4 @@
 """Reading and writing: archives, databases, manifests, Parquet, CSV and versioned tables.
 
-Nothing here overwrites or deletes. New data goes to a new folder, and a manifest says which is current.
+No stored data is overwritten or deleted. New data goes to a new folder, and a manifest says which is current.
 """

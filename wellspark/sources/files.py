@@ -1,5 +1,7 @@
 """Small metadata files, on any file system that the session is configured for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -42,3 +44,13 @@ class Folder:
             stream.close()
         if self.has(name) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a new folder with a random name inside, give its path, and remove that folder afterwards."""
+        made = self._to_path(self._path, f"{prefix}-{uuid4().hex}")
+        self._system.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._system.delete(made, True)

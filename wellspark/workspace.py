@@ -2,14 +2,19 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wellspark.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
@@ -17,6 +22,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="wellspark-")).as_uri()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -24,24 +34,38 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wellspark-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the shared folder."""
-    return f"{shared_folder(spark)}/wellspark/{purpose}-{uuid4().hex}"
+    """An unused path for the output of a job that was given none."""
+    return f"{shared_folder(spark)}/wellspark/output/{purpose}-{uuid4().hex}"
+
+
+def work_folder(spark: SparkSession) -> str:
+    """Where this application's working tables go. It holds no output and can be expired once the application ends."""
+    return f"{shared_folder(spark)}/wellspark/work/{spark.sparkContext.applicationId}"
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a table under the shared folder and continue from there.
+    """Compute ``rows`` once into a working table and continue from there.
 
     This cuts the lineage, survives the loss of any executor, and tells the optimizer the true size, so
     that it broadcasts the result only when it is small.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, f"{work_folder(rows.sparkSession)}/{purpose}-{uuid4().hex}")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for tables that are needed only inside the ``with`` block, which then frees them."""
+    with Folder(spark, work_folder(spark)).temporary_folder(purpose) as folder:
+        yield lambda rows: _stored_at(rows, f"{folder}/{uuid4().hex}")
 
 
 def run_concurrently(
