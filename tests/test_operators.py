@@ -131,13 +131,12 @@ def test_previous_value_equals_the_plain_window(spark):
     )
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 10_000])
-def test_components_of_a_chain_a_star_and_a_random_graph(spark, edges_per_task):
+def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     rng = random.Random(4)
     edges = [*pairwise(range(300)), *((1000, leaf) for leaf in range(1000, 1300)), (5000, 5000)]
     edges += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(200)]
     edges = [(str(a), str(b)) for a, b in edges]
-    labelled = connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_task).collect()
+    labelled = connected_components(spark.createDataFrame(edges, "a string, b string")).collect()
     nodes = {node for edge in edges for node in edge}
     assert len(labelled) == len(nodes)
     assert groups_of(labelled) == brute_force_components(nodes, edges)

@@ -1,39 +1,30 @@
 """Following links of any length: connected components and the ends of chains."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.workspace import materialize
-
-EDGES_PER_TASK = 250_000
+from wellspark.workspace import materialize, scratch_tables
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges ``(a, b)`` as ``(node, component)``.
 
     The label is some node of the component. This is randomised contraction (Bögeholz, Brand and Todor,
     2020): every node merges into its neighbour with the lowest hash, which shrinks any graph, long chains
-    included, by a constant factor in expectation. Each pass is an aggregation and two joins, so a node's
-    neighbours are never gathered. Once the contracted remainder is counted to fit one task, that task
-    finishes it, which saves the many nearly empty last passes.
+    included, by a constant factor in expectation. Passes repeat until no edge is left. Each is an
+    aggregation and two joins, so a node's neighbours are never gathered.
     """
-    merges = []
-    while True:
-        merged = materialize(_merge_into_neighbours(edges, seed=len(merges)), "graph-nodes")
-        edges = materialize(_edges_between_merged(edges, merged), "graph-edges")
-        merges.append(merged)
-        if edges.count() <= edges_per_task:
-            break
-    labels = edges.coalesce(1).mapInPandas(_label_remainder, merged.schema)
-    for merged in reversed(merges):
-        labels = merged.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
+    with scratch_tables(edges.sparkSession, "graph") as stored:
+        merges = []
+        while not merges or not edges.isEmpty():
+            merges.append(stored(_merge_into_neighbours(edges, seed=len(merges))))
+            edges = stored(_edges_between_merged(edges, merges[-1]))
+        labels = merges.pop()
+        for merged in reversed(merges):
+            labels = merged.join(labels.toDF("component", "final"), "component", "left").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
+        return materialize(labels, "components")
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -56,20 +47,6 @@ def _edges_between_merged(edges: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
-def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    if not (parts := list(batches)):
-        return
-    edges = pd.concat(parts)
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    a, b = np.split(codes, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow ``(node, next)`` to a node whose ``next`` is null, giving ``(node, end, hops)``.
 
