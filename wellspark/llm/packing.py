@@ -24,8 +24,10 @@ END_OF_DOCUMENT = 2
 OPEN_SEQUENCES = 4096
 DOCUMENTS_PER_STREAM = 50_000
 
-# How byte-level BPE tokenizers split a text before merging, and the bytes that their files spell as themselves.
-BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE tokenizers split a text. White space is matched in blocks of 1,000 characters, because the
+# regex engine's stack would overflow on a run of a million single ones.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{1000})*\s{1,1000}(?!\S)|\s"
+# The bytes that their files spell as themselves.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
