@@ -1,6 +1,7 @@
 """Running Python on documents inside tasks, a bounded amount of text at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import TypeVar
 
 import numpy as np
@@ -25,6 +26,13 @@ def with_computed(
     a time, whatever the size of Spark's batches. Spark cannot prune columns through this step, so select what
     is needed beforehand. It never duplicates the step either, as it may with a UDF below a filter.
     """
+    return with_computed_together(rows, inputs, partial(map, compute), schema, keep_inputs)
+
+
+def with_computed_together(
+    rows: DataFrame, inputs: Sequence[str], compute: Callable[..., Iterable], schema: str, keep_inputs: bool = True
+) -> DataFrame:
+    """:func:`with_computed`, for a ``compute`` that takes a list per input and gives a tuple per row."""
     added = StructType.fromDDL(schema)
     names = [name.lower() for name in rows.columns]
     sources = [names.index(name.lower()) for name in inputs]
@@ -37,7 +45,7 @@ def with_computed(
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, sources[0]):
-                results = map(compute, *(part.column(index).to_pylist() for index in sources))
+                results = compute(*(part.column(index).to_pylist() for index in sources))
                 yield pa.record_batch([*part.select(carried).columns, *zip(*results)], schema=arrow_schema)
 
     by_position = rows.toDF(*(f"c{index}" for index in range(len(names))))

@@ -12,25 +12,72 @@ scores 0 if it keeps that rule and minus infinity if not, and the same search fi
 import math
 import re
 from array import array
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import chain, filterfalse, pairwise
 
-import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from wellspark.llm.batches import once_per_worker, with_computed
+from wellspark.llm.batches import once_per_worker, with_computed, with_computed_together
 from wellspark.llm.vocabularies import read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-MARKED_WORD = f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+"
 
-# Each Python worker remembers this many short words and pairs of pieces: about 100 MB in all.
-CACHE_ENTRIES = 200_000
-LONGEST_CACHED_WORD = 40
+# Each Python worker remembers words of this many characters in all, and this many pairs of pieces: about 100 MB.
+REMEMBERED_CHARACTERS = 3_000_000
+REMEMBERED_PAIRS = 250_000
+LONGEST_SHARED_PREFIX = 32
+
+
+class _State:
+    """A prefix of some piece. ``failure`` is its longest proper suffix that is a prefix too.
+
+    ``output`` is the longest piece that it ends in, as ``(piece, length, score, next shorter output)``.
+    """
+
+    __slots__ = ("children", "failure", "output")
+
+    def __init__(self) -> None:
+        self.children, self.failure, self.output = {}, None, None
+
+
+def _automaton(scores: Mapping[str, float]) -> _State:
+    root = _State()
+    for piece in scores:
+        state = root
+        for character in piece:
+            state = state.children.get(character) or state.children.setdefault(character, _State())
+    queue = deque([("", root)])
+    while queue:
+        prefix, parent = queue.popleft()
+        for character, state in parent.children.items():
+            suffix, text = parent.failure, prefix + character
+            while suffix and character not in suffix.children:
+                suffix = suffix.failure
+            state.failure = suffix.children[character] if suffix else root
+            shorter = state.failure.output
+            state.output = (text, len(text), scores[text], shorter) if text in scores else shorter
+            queue.append((text, state))
+    return root
+
+
+def _word_pattern(pieces: Collection[str], alphabet: set[str]) -> str:
+    """Words that no piece reaches out of. The characters of each are all in the alphabet, or all outside it."""
+
+    def one_of(characters: Iterable[str]) -> str:
+        return f"[{re.escape(''.join(sorted(characters)))}]"
+
+    foreign_run = f"[^{one_of(alphabet)[1:]}+"
+    if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
+        return f"{one_of(alphabet)}+|{foreign_run}"
+    letters = set(filter(str.isalnum, alphabet))
+    after_letters = {right for piece in pieces for left, right in pairwise(piece) if left in letters}
+    letters_alone = f"{one_of(letters)}++(?!{one_of(letters | after_letters)})"
+    return f"{SPACE_MARK}*(?:{letters_alone}|{one_of(alphabet - {SPACE_MARK})}+)|{SPACE_MARK}+|{foreign_run}"
 
 
 class PieceCodec:
@@ -48,27 +95,27 @@ class PieceCodec:
         self._byte_ids = {self._surfaces[i][0]: i for i in every_id if self._model.is_byte(i)}
         self._adds_space = self._model.normalize("a").startswith(SPACE_MARK)
 
-        unigram = _is_unigram(self._model)
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in self._scores.items():
-            self._automaton.add_word(piece, (piece, len(piece) - 1, score if unigram else 0.0))
-        self._automaton.make_automaton()
-        self._may_follow = (lambda before, piece: True) if unigram else lru_cache(CACHE_ENTRIES)(self._stay_apart)
-
-        pieces_span_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._ids)
-        self._words = re.compile("(?s).+" if pieces_span_words else MARKED_WORD).findall
-        self._encode_short_word = lru_cache(CACHE_ENTRIES)(self._encode_word)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of the best segmentation."""
-        words = self._words(self._model.normalize(text))
-        all_short = max(map(len, words), default=0) <= LONGEST_CACHED_WORD
-        return np.frombuffer(b"".join(map(self._encode_short_word if all_short else self._encode_any, words)), np.intc)
+        self._unigram = _is_unigram(self._model)
+        self._root = _automaton(self._scores if self._unigram else dict.fromkeys(self._scores, 0.0))
+        self._may_be_neighbours = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+        self._words = re.compile(_word_pattern(self._ids, self._alphabet)).findall
+        self._word_ids: dict[str, bytes] = {}
+        self._remembered_characters = 0
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text's best segmentation. Each distinct word is searched once."""
+        split = [self._words(self._model.normalize(text)) for text in texts]
+        if self._remembered_characters > REMEMBERED_CHARACTERS:
+            self._word_ids, self._remembered_characters = {}, 0
+        new = sorted(set(filterfalse(self._word_ids.__contains__, chain.from_iterable(split))))
+        self._word_ids.update((word, array("i", ids).tobytes()) for word, ids in zip(new, self._best_paths(new)))
+        self._remembered_characters += sum(map(len, new))
+        return [np.frombuffer(b"".join(map(self._word_ids.__getitem__, words)), np.intc) for words in split]
 
     def decode(self, ids: Sequence[int | None]) -> str:
         """The text that the ids spell."""
-        unknown = self._surfaces[self._model.unk_id()]
-        text = b"".join([self._surfaces.get(i, unknown) for i in ids]).decode(errors="replace")
+        surface, unknown = self._surfaces.get, self._surfaces[self._model.unk_id()]
+        text = b"".join([surface(i, unknown) for i in ids]).decode(errors="replace")
         return text.removeprefix(" ") if self._adds_space else text
 
     def _surface(self, piece_id: int) -> bytes:
@@ -79,35 +126,42 @@ class PieceCodec:
             return " ⁇ ".encode()
         return b"" if self._model.is_control(piece_id) else piece.replace(SPACE_MARK, " ").encode()
 
-    def _encode_any(self, word: str) -> bytes:
-        return self._encode_short_word(word) if len(word) <= LONGEST_CACHED_WORD else self._encode_word(word)
-
-    def _encode_word(self, word: str) -> bytes:
-        if self._alphabet.issuperset(word):
-            return self._best_path(word).tobytes()
-        ids = array("i")
-        for known, characters in groupby(word, self._alphabet.__contains__):
-            run = "".join(characters)
-            ids.extend(self._best_path(run) if known else self._fall_back(run))
-        return ids.tobytes()
-
-    def _fall_back(self, run: str) -> list[int]:
-        return [self._byte_ids[byte] for byte in run.encode()] if self._byte_ids else [self._model.unk_id()]
-
-    def _best_path(self, word: str) -> array:
-        may_follow = self._may_follow
-        best = [0.0] + [-math.inf] * len(word)
-        last_piece = [""] * len(best)
-        for last, (piece, reach, score) in self._automaton.iter(word):
-            start, end = last - reach, last + 1
-            if best[start] + score > best[end] and may_follow(last_piece[start], piece):
-                best[end], last_piece[end] = best[start] + score, piece
-        ids, end = array("i"), len(word)
-        while end:
-            ids.append(self._ids[last_piece[end]])
-            end -= len(last_piece[end])
-        ids.reverse()
-        return ids
+    def _best_paths(self, words: Sequence[str]) -> Iterator[list[int]]:
+        """Viterbi over sorted words. Each takes up the search where it departs from the one before."""
+        unigram, may_be_neighbours = self._unigram, self._may_be_neighbours
+        searched, states, best_scores, last_pieces = "", [self._root], [0.0], [""]
+        for word in words:
+            if word[0] not in self._alphabet:
+                yield [self._byte_ids[byte] for byte in word.encode()] if self._byte_ids else [self._model.unk_id()]
+                continue
+            while not word.startswith(searched):
+                searched = searched[:-1]
+            valid = len(searched) + 1
+            del states[valid:], best_scores[valid:], last_pieces[valid:]
+            state = states[-1]
+            for character in word[len(searched) :]:
+                while character not in state.children:
+                    state = state.failure
+                state = state.children[character]
+                best, output = -math.inf, state.output
+                # Scores are never positive, so nothing improves on 0.
+                while output and best < 0.0:
+                    piece, length, score, output = output
+                    score += best_scores[-length]
+                    if score > best and (unigram or may_be_neighbours(last_pieces[-length], piece)):
+                        best, last_piece = score, piece
+                states.append(state)
+                best_scores.append(best)
+                last_pieces.append(last_piece)
+            searched = word[:LONGEST_SHARED_PREFIX]
+            yield self._trace_back(last_pieces)
+
+    def _trace_back(self, last_pieces: list[str]) -> list[int]:
+        ids, end = [], len(last_pieces) - 1
+        while piece := last_pieces[end]:
+            ids.append(self._ids[piece])
+            end -= len(piece)
+        return ids[::-1]
 
     def _stay_apart(self, before: str, piece: str) -> bool:
         """Whether merging the characters of both, best rank first, ends in these two. ``before`` may be empty."""
@@ -142,13 +196,11 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     """
     codec = once_per_worker(docs.sparkSession, PieceCodec, read_vocabulary(model_path, DEFAULT_MODEL))
 
-    def encode(text: str | None) -> tuple:
-        if text is None:
-            return None, None
-        ids = codec().encode(text)
-        return ids, codec().decode(ids.tolist()) == text
+    def encode(texts: list[str | None]) -> Iterator[tuple]:
+        for text, ids in zip(texts, codec().encode(text or "" for text in texts)):
+            yield (None, None) if text is None else (ids, codec().decode(ids.tolist()) == text)
 
-    return with_computed(docs, ["text"], encode, "token_ids array<int>, lossless boolean")
+    return with_computed_together(docs, ["text"], encode, "token_ids array<int>, lossless boolean")
 
 
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
