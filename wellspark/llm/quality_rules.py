@@ -6,22 +6,28 @@ Jensen-Shannon distance. Everything is a Spark expression, and texts are never s
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspark.llm.columns import WORD, let, matches, ngrams, text_or_empty, total, unpacked, with_fixed
-from wellspark.workspace import materialize
+from wellspark.llm.columns import WORD, let, matches, positions, text_or_empty, total, unpacked, with_fixed
+from wellspark.workspace import materialize, scratch_tables
 
-SYMBOL = "[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+WINDOW_WORDS = ("first", "second", "third")
 
-# Besides white space and small or caseless letters: capitals, digits, the punctuation of prose, and all else.
+# The classes are white space, small or caseless letters, and these: capitals, digits, prose marks and all else.
+OTHER_SPACE = r"\x09-\x0D"
 PROSE_MARKS = r".,;:?'\x22\p{Pd}\p{Pi}\p{Pf}()¿。、，"
-MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", PROSE_MARKS, rf"[^\p{{L}}\p{{M}}\p{{N}}{PROSE_MARKS}]")
-UNMARKED_RUN = r"[a-z\x20\x09-\x0D]+"
+MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", PROSE_MARKS, rf"[^\p{{L}}\p{{M}}\p{{N}}{PROSE_MARKS}{OTHER_SPACE}]")
 
+# Common words are the most frequent short ones: function words, which do not depend on a text's topic.
 COMMON_WORDS = 24
+LONGEST_COMMON_WORD = 5
+
 REFERENCE_DOCUMENTS = 10
 # A language needs this share of all documents too. At most 100,000 can have it, which bounds the broadcast.
 REFERENCE_SHARE = 1e-5
@@ -31,20 +37,21 @@ REFERENCE_SHARE = 1e-5
 class QualityLimits:
     """Where a document is rejected.
 
+    Distances run from 0 to 1, and their limits are those of a very long text. A shorter one strays further by
+    chance, so the noise divided by its number of words is added to the square of each limit.
+
     Attributes:
         min_words: The fewest words of a document. It also guards the character test.
         max_repeat_percent: The most words, in percent, that may lie in repeated three-word windows.
-        max_char_distance: The largest distance, from 0 to 1, between the character-class histograms.
-        max_word_distance: The same for the common-word histograms of a very long text. A shorter one strays
-            further by chance, so ``word_noise / n_words`` is added to the square of this limit.
         min_words_for_word_test: Below this the common-word histogram is too sparse to be judged.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.25
-    max_word_distance: float = 0.3
-    word_noise: float = 10.0
+    max_char_distance: float = 0.15
+    char_noise: float = 4.0
+    max_word_distance: float = 0.22
+    word_noise: float = 7.0
     min_words_for_word_test: int = 80
 
 
@@ -59,23 +66,26 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
 
 def _shares_with_rest(counts: Column, everything: Column) -> Column:
     """The counts as shares of ``everything``, followed by the share that they leave."""
-    bins = let(counts, lambda listed: F.array_append(listed, everything - total(listed, "int")))
+    bins = let(counts, lambda listed: F.array_append(listed, everything - total(listed, "long")))
     return F.transform(bins, lambda count: count / F.greatest(everything, F.lit(1)))
 
 
 def _with_characters(rows: DataFrame) -> DataFrame:
-    """From ``text``, add its ``words``, ``word_chars``, ``n_symbols`` and ``char_shares``."""
-    split = F.struct(
-        matches(F.col("text"), WORD).alias("words"),
-        F.length("text").alias("chars"),
-        # Most of a text is in no marked class. Taking that out once leaves little to search for each class.
-        F.regexp_replace("text", UNMARKED_RUN, "").alias("marked"),
-    )
-    rows = with_fixed(rows, "split", split).select("*", "split.*").drop("split")
-    in_class = [F.length(F.regexp_replace("marked", f"[^{members}]+", "")) for members in MARKED_CLASSES]
-    counts = F.array(*in_class, F.col("chars") - F.col("word_chars"))
-    return rows.withColumn("word_chars", F.length(F.concat_ws("", "words"))).withColumns(
-        {"n_symbols": F.regexp_count("marked", F.lit(SYMBOL)), "char_shares": _shares_with_rest(counts, F.col("chars"))}
+    """From ``text``, add ``word_chars``, ``n_symbols`` and the ``char_shares`` of the classes."""
+
+    def count(members: str) -> Column:
+        return F.length(F.regexp_replace("marked", f"[^{members}]+", ""))
+
+    chars = F.length("text")
+    white_space = chars - F.length(F.replace("text", F.lit(" "))) + count(OTHER_SPACE)
+    # Most of a text is plain letters and spaces. Taking these out once leaves little to search for each class.
+    rows = with_fixed(rows, "marked", F.regexp_replace("text", "[a-z ]+", ""))
+    return with_fixed(rows, "class_counts", F.array(white_space, *map(count, MARKED_CLASSES))).withColumns(
+        {
+            "word_chars": chars - F.col("class_counts")[0],
+            "n_symbols": count(SYMBOLS),
+            "char_shares": let(chars, lambda size: _shares_with_rest(F.col("class_counts"), size)),
+        }
     )
 
 
@@ -85,23 +95,71 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _sorted_windows(words: Column) -> Column:
-    return F.sort_array(F.transform(ngrams(words, 3), lambda window, at: F.struct(window.alias("text"), at.alias("at"))))
+    """Each word with the next two and its position. The last two windows hold nulls and so equal no other."""
+    shifted = [F.slice(words, start, F.size(words)).alias(name) for start, name in enumerate(WINDOW_WORDS, 1)]
+    return F.sort_array(F.arrays_zip(*shifted, positions(F.size(words)).alias("at")))
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:
     """In sorted order, a window that is found twice has an equal neighbour."""
-    repeated = F.filter(
-        windows, lambda window, i: (window.text == F.get(windows, i - 1).text) | (window.text == F.get(windows, i + 1).text)
-    )
-    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda window: F.sequence(window.at, window.at + 2)))))
+
+    def equals_next(i: Column) -> Column:
+        return reduce(and_, (windows[i][name] == windows[i + 1][name] for name in reversed(WINDOW_WORDS)))
+
+    def covered(i: Column) -> Column:
+        return F.array(*(windows[i + which].at + step for which in (0, 1) for step in range(len(WINDOW_WORDS))))
+
+    repeats = F.filter(positions(F.size(windows) - 1), equals_next)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
 
 
 def _word_shares(words: Column, common_words: Column) -> Column:
-    ranks = F.array_remove(F.transform(words, lambda word: F.array_position(common_words, F.lower(word))), 0)
-    counts = let(
-        ranks, lambda found: F.transform(common_words, lambda _, i: F.size(found) - F.size(F.array_remove(found, i + 1)))
+    def rank(word: Column) -> Column:
+        return F.when(F.length(word) <= LONGEST_COMMON_WORD, F.array_position(common_words, word)).otherwise(0)
+
+    def counts(ranks: Column) -> Column:
+        return F.transform(common_words, lambda _, i: F.size(ranks) - F.size(F.array_remove(ranks, i + 1)))
+
+    return _shares_with_rest(let(F.array_remove(F.transform(words, rank), 0), counts), F.size(words))
+
+
+def _usual_characters(texts: DataFrame, min_words: int) -> DataFrame:
+    long_enough = F.col("text").rlike(rf"^\s*+(?:\S++\s*+){{{min_words}}}")
+    # A share in thousandths has few values, so its exact median is taken from a small tally.
+    medians = F.array(*(F.median(F.rint(F.col("char_shares")[i] * 1000)) for i in range(len(MARKED_CLASSES) + 2)))
+    frequent = F.count("*") >= max(REFERENCE_DOCUMENTS, REFERENCE_SHARE * texts.count())
+    usual = F.transform("medians", lambda share: F.try_divide(share, total(F.col("medians"))))
+    return (
+        _with_characters(texts.where(long_enough))
+        .rollup("lang")
+        .agg(medians.alias("medians"), frequent.alias("frequent"), (F.grouping("lang") == 1).alias("pooled"))
+        .where(F.col("pooled") | F.col("frequent") & F.isnotnull("lang"))
+        .select("lang", usual.alias("usual_chars"))
+    )
+
+
+def _word_uses(texts: DataFrame) -> DataFrame:
+    """How often each language uses each short word. All longer words count as the null word."""
+    words = texts.select("lang", F.explode(matches(F.col("text"), WORD)).alias("word"))
+    short = F.when(F.length("word") <= LONGEST_COMMON_WORD, F.col("word")).alias("word")
+    return words.groupBy("lang", short).agg(F.count("*").alias("uses"))
+
+
+def _usual_words(uses: DataFrame) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
+    return (
+        uses.where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= COMMON_WORDS)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "uses"))).alias("top"))
+        .join(uses.groupBy("lang").agg(F.sum("uses").alias("all_uses")), "lang")
+        .select(
+            "lang",
+            F.col("top.word").alias("common_words"),
+            _shares_with_rest(F.col("top.uses"), F.col("all_uses")).alias("usual_words"),
+        )
     )
-    return _shares_with_rest(counts, F.size(words))
 
 
 def language_references(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -112,79 +170,55 @@ def language_references(docs: DataFrame, limits: QualityLimits = QualityLimits()
     the character shares of all languages together, for those with too few documents for a row of their own.
     """
     texts = docs.select("lang", text_or_empty().alias("text"))
-    # A share in thousandths has few values, so its exact median is taken from a small tally.
-    medians = [F.median(F.round(F.col("char_shares")[i] * 1000)) for i in range(len(MARKED_CLASSES) + 2)]
-    pooled = F.grouping("lang") == 1
-    characters = (
-        _with_characters(texts)
-        .where(F.size("words") >= limits.min_words)
-        .select("lang", "char_shares")
-        .rollup("lang")
-        .agg(F.array(*medians).alias("medians"), F.count("*").alias("documents"), pooled.alias("pooled"))
-        .where(
-            F.col("pooled")
-            | F.col("lang").isNotNull() & (F.col("documents") >= max(REFERENCE_DOCUMENTS, REFERENCE_SHARE * docs.count()))
-        )
-        .select("lang", F.transform("medians", lambda share: F.try_divide(share, total(F.col("medians")))).alias("usual_chars"))
-    )
-    return materialize(characters.join(_common_words(texts), "lang", "left"), "language-references")
+    with scratch_tables(docs.sparkSession, "word-uses") as stored:
+        words = _usual_words(stored(_word_uses(texts)))
+        return materialize(_usual_characters(texts, limits.min_words).join(words, "lang", "left"), "references")
 
 
-def _common_words(texts: DataFrame) -> DataFrame:
-    # Each text brings one null word that carries its length, so a language's total is counted in the same pass.
-    words = matches(F.lower("text"), WORD)
+def _measures(limits: QualityLimits) -> Column:
+    words, common_words = F.col("words"), F.col("common_words")
     counts = (
-        with_fixed(texts, "words", words)
-        .select("lang", F.size("words").alias("length"), F.array_append("words", F.lit(None)).alias("words"))
-        .select("lang", "length", F.explode_outer("words").alias("word"))
-        .groupBy("lang", "word")
-        .agg(F.sum(F.when(F.isnull("word"), F.col("length")).otherwise(1)).alias("uses"))
+        F.size(words),
+        F.col("word_chars"),
+        F.col("n_symbols"),
+        _duplicate_lines(F.col("text")),
+        _words_in_repeated_windows(F.col("windows")),
     )
-    eligible_uses = F.when(F.isnull("word") | F.col("word").rlike(r"^[\p{L}\p{M}]+$"), F.col("uses"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), F.asc_nulls_first("word")))
-    top = F.slice("ranking", 2, COMMON_WORDS)
-    shares = F.transform(top.uses, lambda uses: uses / F.col("ranking")[0].uses)
-    return (
-        counts.where(eligible_uses > 0)
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= COMMON_WORDS + 1)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "uses"))).alias("ranking"))
-        .select("lang", top.word.alias("common_words"), F.array_append(shares, 1 - total(shares)).alias("usual_words"))
+    char_distance = jensen_shannon_distance(F.col("char_shares"), F.col("usual_chars"))
+    word_distance = jensen_shannon_distance(_word_shares(words, common_words), F.col("usual_words"))
+    has_word_test = (F.size(words) >= limits.min_words_for_word_test) & common_words.isNotNull()
+    return F.struct(
+        *(count.cast("long").alias(name) for name, count in zip(BASE_COUNTS, counts)),
+        F.when(F.size(words) >= limits.min_words, char_distance).alias("char_distance"),
+        F.when(has_word_test, word_distance).alias("word_distance"),
     )
 
 
+def _with_verdicts(measures: Column, limits: QualityLimits) -> Column:
+    def too_far(distance: Column, limit: float, noise: float) -> Column:
+        return F.coalesce(distance**2 > limit**2 + F.try_divide(F.lit(noise), measures.n_words), F.lit(False))
+
+    repetitive = 100 * measures.n_repeat_words > limits.max_repeat_percent * measures.n_words
+    base_failed = (measures.n_words < limits.min_words) | repetitive
+    odd_characters = too_far(measures.char_distance, limits.max_char_distance, limits.char_noise)
+    odd_words = too_far(measures.word_distance, limits.max_word_distance, limits.word_noise)
+    return measures.withField("base_failed", base_failed).withField("kept", ~(base_failed | odd_characters | odd_words))
+
+
 def _judged(docs: DataFrame, references: DataFrame | None, limits: QualityLimits) -> DataFrame:
     """Each document as ``row``, and its counts, distances and verdicts as ``quality``."""
     references = language_references(docs, limits) if references is None else references
     all_languages = references.where(F.isnull("lang")).select("usual_chars").scalar()
-    rows = docs.select(F.struct("*").alias("row"), "lang", text_or_empty().alias("text"))
-    rows = _with_characters(rows.join(F.broadcast(references), "lang", "left"))
-    words = F.col("words")
-    measures = F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.col("word_chars").cast("long").alias("word_chars"),
-        F.col("n_symbols").cast("long").alias("n_symbols"),
-        _duplicate_lines(F.col("text")).cast("long").alias("n_dup_lines"),
-        _words_in_repeated_windows(F.col("windows")).cast("long").alias("n_repeat_words"),
-        F.when(
-            F.size(words) >= limits.min_words,
-            jensen_shannon_distance(F.col("char_shares"), F.col("usual_chars")),
-        ).alias("char_distance"),
-        F.when(
-            (F.size(words) >= limits.min_words_for_word_test) & F.col("common_words").isNotNull(),
-            jensen_shannon_distance(_word_shares(words, F.col("common_words")), F.col("usual_words")),
-        ).alias("word_distance"),
+    rows = (
+        docs.select(F.struct("*").alias("row"), "lang", text_or_empty().alias("text"))
+        .join(F.broadcast(references), "lang", "left")
+        .withColumn("usual_chars", F.coalesce("usual_chars", all_languages))
+        .transform(_with_characters)
+        .transform(with_fixed, "words", matches(F.col("text"), WORD))
+        .transform(with_fixed, "windows", _sorted_windows(F.col("words")))
+        .transform(with_fixed, "measures", _measures(limits))
     )
-    rows = with_fixed(rows.withColumn("usual_chars", F.coalesce("usual_chars", all_languages)), "windows", _sorted_windows(words))
-    quality = F.col("quality")
-    repetitive = 100 * quality.n_repeat_words > limits.max_repeat_percent * quality.n_words
-    base_failed = (quality.n_words < limits.min_words) | repetitive
-    word_limit = F.sqrt(limits.max_word_distance**2 + F.try_divide(F.lit(limits.word_noise), quality.n_words))
-    diverges = (quality.char_distance > limits.max_char_distance) | (quality.word_distance > word_limit)
-    kept = ~base_failed & ~F.coalesce(diverges, F.lit(False))
-    verdict = quality.withField("base_failed", base_failed).withField("kept", kept)
-    return with_fixed(rows, "quality", measures).select("row", verdict.alias("quality"))
+    return rows.select("row", _with_verdicts(F.col("measures"), limits).alias("quality"))
 
 
 def with_quality_verdicts(
