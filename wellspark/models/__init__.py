@@ -1 +1,4 @@
 """Models learned from all wells: decline, forecasts, shut-ins, oil gravity and production profiles."""
+
+# Spark ML wants a limit on iterations. With this one, only the tolerance ends a fit.
+UNTIL_SETTLED = 2**31 - 1

@@ -4,6 +4,9 @@ Gravity goes with the gas-oil ratio, more closely with the rock formation, and w
 place. The estimate starts at the mean of all wells and moves towards the mean of each of these peer groups in
 turn, the further the more wells the group has.
 
+Means are taken of the oil's density relative to water, as when oils are blended, and not of its degrees API. However
+high a misfiled gravity is, that density stays above 0, so no measurement needs to be limited or left out.
+
 A well's own measurements are subtracted from every group's totals. So each estimate can be scored against the
 well's measurement, and one aggregation serves all wells. The totals are whole numbers, which makes the
 subtraction exact.
@@ -12,10 +15,10 @@ subtraction exact.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import clamp, is_positive, log_volume
+from wellspark.functions.numeric import is_positive, log_volume
 from wellspark.functions.text import canonical_label
 from wellspark.operators.cleaning import identified_wells, with_api_number
 from wellspark.workspace import materialize, run_concurrently
@@ -24,15 +27,15 @@ PEER_GROUPS = (("ratio_class",), ("formation",), ("formation", "county"))
 
 # The broader estimate counts as this many wells of a peer group.
 PRIOR_WELLS = 2
-# In degrees API. No oil is lighter, so higher figures are limited before they enter other wells' estimates.
-MAX_GRAVITY = 150
-UNITS_PER_DEGREE = 10_000
+# Degrees API are defined as API_SCALE / relative density - API_OFFSET.
+API_SCALE, API_OFFSET = 141.5, 131.5
+UNITS_OF_WATER = 1e9
 
 
 def impute_oil_gravity(production: DataFrame) -> DataFrame:
     """The measured and the estimated gravity for each well and formation that ever produced oil."""
     zones = materialize(_oil_zones(production), "oil-zones")
-    units = F.round(clamp(F.col("measured_gravity"), 0, MAX_GRAVITY) * UNITS_PER_DEGREE).cast("long")
+    units = _density_units(F.col("measured_gravity"))
     zones = zones.withColumns({"units": F.coalesce(units, F.lit(0)), "n": units.isNotNull().cast("int")})
 
     own_totals = {
@@ -58,10 +61,15 @@ def impute_oil_gravity(production: DataFrame) -> DataFrame:
         "api_num",
         "formation",
         "measured_gravity",
-        (F.col("estimate") / UNITS_PER_DEGREE).alias("estimated_gravity"),
+        F.round(API_SCALE * UNITS_OF_WATER / F.col("estimate") - API_OFFSET, 4).alias("estimated_gravity"),
     )
 
 
+def _density_units(gravity: Column) -> Column:
+    """A gravity as a relative density in whole units, at least 1."""
+    return F.floor(API_SCALE * UNITS_OF_WATER / (gravity + API_OFFSET)) + 1
+
+
 def _group_totals(zones: DataFrame, keys: Sequence[str]) -> DataFrame:
     totals = zones.groupBy(*keys).agg(F.sum("units").alias("group_units"), F.sum("n").alias("group_n"))
     return materialize(totals, "gravity-peers")

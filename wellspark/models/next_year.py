@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import clamp, days_in_year, is_positive
 from wellspark.functions.wells import is_well_formed_key
+from wellspark.models import UNTIL_SETTLED
 from wellspark.operators.cleaning import identified_wells
 from wellspark.plans.history import well_timeline, year_after, year_before
 from wellspark.workspace import materialize
@@ -42,7 +43,8 @@ FEATURES = {
 
 # Residuals below this are weighted as in ordinary least squares, which keeps the weights finite.
 SMALL_RESIDUAL = 0.05
-REWEIGHTING_PASSES = 4
+# Reweighting ends with the first pass that lowers the mean absolute error by less than this share.
+SETTLED_GAIN = 1e-3
 RIDGE = 1e-3
 
 
@@ -91,10 +93,14 @@ def fit_output_change(examples: DataFrame) -> LinearModel:
     model = LinearModel()
     if labelled.isEmpty():
         return model
-    for _ in range(REWEIGHTING_PASSES):
-        residual = F.greatest(F.abs(F.col("label") - model.score()), F.lit(SMALL_RESIDUAL))
-        model = _fit(labelled.withColumn("weight", 1 / residual), family="gaussian", weightCol="weight")
-    return model
+    error = math.inf
+    while True:
+        residual = F.abs(F.col("label") - model.score())
+        last_error, error = error, labelled.agg(F.avg(residual)).first()[0]
+        if not error < last_error * (1 - SETTLED_GAIN):
+            return model
+        weighted = labelled.withColumn("weight", 1 / F.greatest(residual, F.lit(SMALL_RESIDUAL)))
+        model = _fit(weighted, family="gaussian", weightCol="weight")
 
 
 def fit_stop_odds(examples: DataFrame) -> LinearModel:
@@ -102,7 +108,8 @@ def fit_stop_odds(examples: DataFrame) -> LinearModel:
     stops, total = examples.agg(F.count_if(_stopped()), F.count("*")).first()
     if stops in (0, total):
         return LinearModel(math.log((stops + 1) / (total - stops + 1)))
-    return _fit(examples.withColumn("label", _stopped().cast("double")), family="binomial", tol=1e-3)
+    labelled = examples.withColumn("label", _stopped().cast("double"))
+    return _fit(labelled, family="binomial", tol=1e-3, maxIter=UNTIL_SETTLED)
 
 
 def forecast_well_production(summary: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import log_volume
+from wellspark.models import UNTIL_SETTLED
 from wellspark.operators.cleaning import identified_wells
 from wellspark.workspace import materialize
 
@@ -27,5 +28,5 @@ def well_profile_clusters(summary: DataFrame, clusters: int = 6, seed: int = 1)
     if not any(profiles.agg(*(F.min(name) < F.max(name) for name in PROFILE)).first()):
         return profiles.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(PROFILE), outputCol="features").transform(profiles)
-    model = KMeans(k=clusters, seed=seed, tol=SETTLED_SHIFT, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=clusters, seed=seed, tol=SETTLED_SHIFT, maxIter=UNTIL_SETTLED, predictionCol="cluster_id")
+    return k_means.fit(points).transform(points).drop("features")
