@@ -25,6 +25,10 @@ class Folder:
         """Whether a file or folder of this name is inside."""
         return self._system.exists(self._to_path(self._path, name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file inside, or of all that a folder inside holds."""
+        return self._system.getContentSummary(self._to_path(self._path, name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._system.open(self._to_path(self._path, name))
