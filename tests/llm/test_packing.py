@@ -67,10 +67,10 @@ def test_only_longer_documents_are_cut_and_the_first_piece_takes_the_rest(spark)
 
 def test_streams_pack_tightly_and_alike_under_any_partitioning(spark):
     pieces = spark.range(6000).selectExpr("id AS doc_id", "0 AS piece", "pmod(xxhash64(id), 70) + 1 AS length")
-    packed = packing.pack_pieces(pieces, streams=3, capacity=100, max_open=64).collect()
+    packed = packing.pack_pieces(pieces, 6000, capacity=100, max_open=256).collect()
     assert_sequences_are_sound(packed, 100)
-    assert len({piece.sequence_id for piece in packed}) < 1.03 * sum(piece.length for piece in packed) / 100
-    assert_same_rows(packing.pack_pieces(pieces.repartition(5), streams=3, capacity=100, max_open=64), packed)
+    assert len({piece.sequence_id for piece in packed}) < 1.01 * sum(piece.length for piece in packed) / 100
+    assert_same_rows(packing.pack_pieces(pieces.repartition(5), 6000, capacity=100, max_open=256), packed)
 
 
 def test_odd_documents_can_be_read_back_from_the_sequences(odd_documents, tokenizer):

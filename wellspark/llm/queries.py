@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wellspark.llm import licences, packing, quality_classifier, quality_rules, sharding
 from wellspark.llm.columns import text_or_empty
+from wellspark.llm.documents import read_documents
 from wellspark.llm.repeated_text import remove_repeated_text
 from wellspark.llm.sentence_pieces import encode_documents
 from wellspark.llm.simhash import near_duplicate_groups
@@ -14,7 +15,7 @@ SHARDS = 8
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text", *columns)
+    return read_documents(spark, data_dir).select("doc_id", "text", *columns)
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
     docs = _documents(spark, data_dir)
     pieces = packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(pieces, packing.stream_count(docs))
+    return packing.pack_pieces(pieces, docs.count())
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
