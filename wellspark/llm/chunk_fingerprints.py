@@ -18,6 +18,8 @@ from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from wellspark.llm.batches import with_computed
 from wellspark.llm.columns import total
+from wellspark.operators.joins import skew_safe
+from wellspark.workspace import materialize
 
 LENGTH_MASK = 0xFFFF
 GEAR = np.array([xxh32_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
@@ -101,3 +103,29 @@ def containment(part: Column, whole: Column) -> Column:
 def as_hex(fingerprint: Column) -> Column:
     """A fingerprint as text, with 16 lower-case hex digits per chunk."""
     return F.array_join(F.transform(fingerprint, lambda chunk: F.lower(F.lpad(F.hex(chunk), 16, "0"))), "")
+
+
+def containment_in_earlier(docs: DataFrame, sizes: ChunkSizes = ChunkSizes()) -> DataFrame:
+    """How much of each document the documents with smaller ids already hold.
+
+    Returns ``doc_id``, the share of its bytes that is ``contained`` in any of them, the ``source_id`` that was the
+    first to hold the most of these (on a tie the smallest, null if there is none), and that ``source_share``.
+    Rows with one id count as one document. Those without id or without text give no row.
+
+    A chunk is matched only with its first holder, so no group of copies is compared pairwise.
+    """
+    fingerprints = with_fingerprints(docs.select("doc_id", "text").dropna(), sizes=sizes)
+    held = materialize(fingerprints.select("doc_id", F.explode("fingerprint").alias("chunk")), "chunks")
+    first_holders = held.groupBy("chunk").agg(F.min("doc_id").alias("source_id"))
+    borrowed = F.when(F.col("source_id") < F.col("doc_id"), F.col("bytes"))
+    return (
+        held.join(skew_safe(first_holders), "chunk")
+        .groupBy("doc_id", "source_id")
+        .agg(F.sum(F.col("chunk").bitwiseAND(LENGTH_MASK)).alias("bytes"))
+        .groupBy("doc_id")
+        .agg(
+            F.zeroifnull(F.sum(borrowed) / F.sum("bytes")).alias("contained"),
+            F.min(F.when(borrowed > 0, F.struct(-borrowed, "source_id")))["source_id"].alias("source_id"),
+            F.zeroifnull(F.max(borrowed) / F.sum("bytes")).alias("source_share"),
+        )
+    )
