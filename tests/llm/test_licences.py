@@ -31,7 +31,9 @@ def model(spark):
 
 
 def test_unseen_wordings_get_their_family_or_unknown(spark, model):
-    assert_same_rows(with_licences(documents(spark, UNSEEN_NOTICES), model).select("text", "licence"), UNSEEN_NOTICES.items())
+    assert_same_rows(
+        with_licences(documents(spark, UNSEEN_NOTICES), model).select("text", "licence"), UNSEEN_NOTICES.items()
+    )
 
 
 def test_every_template_is_found_in_new_text_and_prose_is_left_alone(spark, model):
@@ -44,7 +46,8 @@ def test_every_template_is_found_in_new_text_and_prose_is_left_alone(spark, mode
 
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
     scanned = with_licences(documents(spark, ["Apache 2.0 Apache License"]), model).first()
-    assert ([notice.family for notice in scanned.notices], scanned.licences, scanned.licence) == (["Apache"], [], "unknown")
+    assert [notice.family for notice in scanned.notices] == ["Apache"]
+    assert (scanned.licences, scanned.licence) == ([], "unknown")
 
 
 def test_several_notices_and_wrapped_paragraphs(spark, model):

@@ -18,9 +18,9 @@ def texts_after(docs, **options):
 def test_lines_are_compared_in_normal_form_and_cut_at_their_original_offsets(spark):
     variant = "  subscribe  to our CAFÉ\tnewsletter today\r"
     texts = [f"{FOOTER}\nThanks\n{FOOTER}\nend", f"😀 first\n{variant}\nThanks\n\nlast", FOOTER]
-    n = len(FOOTER)
+    rows, n = remove_repeated_text(documents(spark, texts)).collect(), len(FOOTER)
     assert_same_rows(
-        [(r.text, list(map(tuple, r.removed)), r.removed_chars) for r in remove_repeated_text(documents(spark, texts)).collect()],
+        [(r.text, list(map(tuple, r.removed)), r.removed_chars) for r in rows],
         [
             (f"{FOOTER}\nThanks\nend", [(n + 8, 2 * n + 9)], n + 1),
             ("😀 first\nThanks\n\nlast", [(8, 9 + len(variant))], len(variant) + 1),
@@ -66,7 +66,9 @@ def test_a_hot_line_and_random_lines_match_brute_force(spark):
 
 
 def test_the_rank_decides_before_the_id_with_nulls_last(spark):
-    docs = documents(spark, [FOOTER] * 4).withColumn("crawled", F.get(F.lit([None, 9, 2, 2]), F.col("doc_id").cast("int")))
+    docs = documents(spark, [FOOTER] * 4).withColumn(
+        "crawled", F.get(F.lit([None, 9, 2, 2]), F.col("doc_id").cast("int"))
+    )
     assert texts_after(docs, rank="crawled") == ["", "", FOOTER, ""]
 
 

@@ -19,8 +19,18 @@ NAMES = {
     "Apache": ("the Apache License, Version 2.0", "the Apache 2.0 License", "the Apache License"),
     "BSD": ("the BSD 2-Clause License", "the BSD 3-Clause License", "the BSD License", "a BSD-style license"),
     "CC0": ("CC0 1.0 Universal", "the Creative Commons CC0 Public Domain Dedication", "CC0"),
-    "GPL": ("the GNU General Public License, version 2", "the GNU General Public License, version 3", "the GNU GPL", "GPLv2", "GPLv3"),
-    "LGPL": ("the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License, version 3", "the GNU LGPL"),
+    "GPL": (
+        "the GNU General Public License, version 2",
+        "the GNU General Public License, version 3",
+        "the GNU GPL",
+        "GPLv2",
+        "GPLv3",
+    ),
+    "LGPL": (
+        "the GNU Lesser General Public License, version 2.1",
+        "the GNU Lesser General Public License, version 3",
+        "the GNU LGPL",
+    ),
     "MIT": ("the MIT License", "an MIT-style license", "MIT"),
     "MPL": ("the Mozilla Public License, v. 2.0", "the Mozilla Public License", "MPL 2.0"),
 }

@@ -10,7 +10,6 @@ Spark ML fits the model. Scanning applies its weights as Spark expressions, in o
 from collections import Counter
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from wellspark.llm.columns import constant, let, matches, ngrams, text_or_empty, total, with_fixed
 from wellspark.llm.licence_templates import UNKNOWN, counterexamples, templates
 from wellspark.llm.sampling import bounded_sample
+from wellspark.models import UNTIL_SETTLED
 from wellspark.workspace import scratch_tables
 
 TOKEN = r"[a-z\p{L}\p{N}]+"
@@ -30,6 +30,7 @@ MIN_SIMILARITY = 0.75
 MAX_BACKGROUND = 2_000
 VARIANTS_PER_NOTICE = 6
 HELD_OUT_ONE_IN = 5
+FIT_SETTINGS = {"standardization": False, "tol": 1e-4, "maxIter": UNTIL_SETTLED}
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,7 @@ def _training_examples(notices: DataFrame, background: DataFrame) -> DataFrame:
 
 
 def train_licence_model(docs: DataFrame, max_background: int = MAX_BACKGROUND) -> LicenceModel:
-    """Learn the families from the templates, and ordinary text from at most ``max_background`` paragraphs of ``docs``."""
+    """Learn the families from the templates, and ordinary text from at most ``max_background`` of ``docs``."""
     spark = docs.sparkSession
     known = _notices(spark, templates())
     pairs = known.select("family", let(F.col("tokens"), lambda words: F.array_distinct(ngrams(words, 2)))).collect()
@@ -129,23 +130,27 @@ def train_licence_model(docs: DataFrame, max_background: int = MAX_BACKGROUND) -
     with scratch_tables(spark, "licence-examples") as stored:
         background = stored(_background(docs, max_background, [template for _, template in pairs]))
         examples = stored(_training_examples(notices, background).coalesce(1))
-        label = F.array_position(constant(families, "array<string>"), F.col("family")).cast("double")
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-        fitted = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, tol=1e-4).fit(
-            vectorizer.transform(examples.where(~F.col("held_out")).withColumn("label", label))
-        )
-        weights, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
-        against_unknown = np.round((weights[1:] - weights[0]).T, 3).tolist()
-        model = LicenceModel(families, vocabulary, against_unknown, (intercepts[1:] - intercepts[0]).tolist(), by_family)
+        weights, intercepts = _fit(examples.where(~F.col("held_out")), families, vocabulary)
+        model = LicenceModel(families, vocabulary, weights, intercepts, by_family)
         return replace(model, calibration=_calibration(model, examples.where("held_out")))
 
 
+def _fit(examples: DataFrame, families: list[str], vocabulary: list[str]) -> tuple[list[list[float]], list[float]]:
+    """Weights and intercepts against ``unknown``, which is class 0."""
+    label = F.array_position(constant(families, "array<string>"), F.col("family")).cast("double")
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
+    regression = LogisticRegression(family="multinomial", regParam=1e-4, **FIT_SETTINGS)
+    fitted = regression.fit(vectorizer.transform(examples.withColumn("label", label)))
+    weights, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+    return (weights[1:] - weights[0]).T.round(3).tolist(), (intercepts[1:] - intercepts[0]).tolist()
+
+
 def _calibration(model: LicenceModel, held_out: DataFrame) -> tuple[float, float]:
     margin = let(_log_odds(model, _features(model, F.col("grams"))), _log_sum_exp)
     margins = held_out.select(
         array_to_vector(F.array(margin)).alias("features"), (F.col("family") != UNKNOWN).cast("double").alias("label")
     )
-    fitted = LogisticRegression(regParam=1e-3, standardization=False, tol=1e-4).fit(margins)
+    fitted = LogisticRegression(regParam=1e-3, **FIT_SETTINGS).fit(margins)
     return float(fitted.coefficients[0]), fitted.intercept
 
 
@@ -188,10 +193,10 @@ def with_licences(docs: DataFrame, model: LicenceModel, paragraph_break: str = P
     """
     found = F.transform(F.split(text_or_empty(), paragraph_break), lambda text, number: _notice(model, text, number))
     confirmed = F.filter("notices", lambda notice: notice.similarity >= MIN_SIMILARITY)
-    best = F.array_min(F.transform(confirmed, lambda notice: F.struct(-notice.probability, notice.family.alias("family"))))
+    ranked = F.transform(confirmed, lambda notice: F.struct(-notice.probability, notice.family.alias("family")))
     return with_fixed(docs, "notices", F.filter(found, lambda notice: notice.isNotNull())).withColumns(
         {
             "licences": F.sort_array(F.array_distinct(confirmed.family)),
-            "licence": F.coalesce(best.family, F.lit(UNKNOWN)),
+            "licence": F.coalesce(F.array_min(ranked).family, F.lit(UNKNOWN)),
         }
     )

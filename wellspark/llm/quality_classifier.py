@@ -176,7 +176,8 @@ def with_quality_scores(docs: DataFrame, model: QualityModel, threshold: float =
         *by_view, combined = sigmoid(np.append(log_odds, model.combination(log_odds))).tolist()
         return *by_view, combined, combined >= threshold and bool(text and not text.isspace())
 
-    return with_computed(docs, INPUTS, score, "content_score double, metadata_score double, quality_score double, kept boolean")
+    schema = "content_score double, metadata_score double, quality_score double, kept boolean"
+    return with_computed(docs, INPUTS, score, schema)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
