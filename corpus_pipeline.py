@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspark.llm.documents import read_documents
 from wellspark.llm.packing import assemble_sequences, pack_documents
 from wellspark.llm.quality_classifier import drop_low_quality, train_quality_model
 from wellspark.llm.quality_rules import drop_rule_breakers
@@ -31,7 +32,7 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     The classifier learns from the unfiltered corpus, since the rules leave few of the bad examples.
     """
-    model = train_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    model = train_quality_model(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model)
 
 
@@ -61,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
