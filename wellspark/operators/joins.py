@@ -29,11 +29,16 @@ def skew_safe(aggregate: DataFrame) -> DataFrame:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The keys that have too many rows for one task, with the number of ``_pieces`` to deal them into."""
-    sizes = rows.groupBy(*keys).count()
-    threshold = F.greatest(rows.agg(F.count("*")).scalar() * HOT_KEY_SHARE, F.lit(rows_per_task))
-    pieces = F.ceil(F.col("count") / rows_per_task).alias("_pieces")
-    return sizes.where(F.col("count") > threshold).select(*keys, pieces)
+    """The keys that have too many rows for one task, with the number of ``_pieces`` to deal them into.
+
+    They are found now and come back as a constant table, so a plan that uses them does not search again, and
+    holds no lookup at all if there are none.
+    """
+    total = rows.count()
+    threshold = max(total * HOT_KEY_SHARE, rows_per_task)
+    sizes = rows.where(F.lit(total > threshold)).groupBy(*keys).count()
+    hot = sizes.where(F.col("count") > threshold).select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_pieces"))
+    return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def fan_out_join(
