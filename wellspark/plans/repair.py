@@ -4,40 +4,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.geo import is_located
-from wellspark.functions.text import names_that_hold
-from wellspark.functions.wells import STATE_CODE, is_placeholder_date
+from wellspark.functions.text import matches_whole, names_that_hold
+from wellspark.functions.wells import STATE_CODE, api_number, is_placeholder_date
+from wellspark.operators.joins import skew_safe
+from wellspark.operators.years import last_report_year
+
+# No start of production is planned further ahead than this, counted from the last snapshot on record.
+PLANNING_YEARS = 25
 
 
 def repair_completions(completions: DataFrame) -> DataFrame:
     """All rows, corrected where possible, with the kinds of correction in ``repairs``; empty if there is none.
 
-    - ``key``: the well key had outer spaces or no dashes. A missing sidetrack number is not guessed.
+    - ``key``: the well key had outer spaces, no dashes or no padding. A missing sidetrack number is not guessed.
     - ``location``: latitude and longitude were swapped, or the longitude lacked its minus sign.
-    - ``date``: the first production was a century late, or a placeholder that now becomes null.
+    - ``date``: the first production was a placeholder, which becomes null, or a century late. That is assumed only
+      if it is too far ahead to be a plan, or if another row of the well gives the earlier date.
     """
-    fixed = completions.withColumns({"_key": _repaired_key(), "_place": _repaired_place(), "_date": _repaired_date()})
+    started, century_earlier = F.col("first_prod_date"), F.col("_earlier")
+    horizon = last_report_year(completions).cast("long") + PLANNING_YEARS
+    keyed = completions.withColumns({"_key": _repaired_key(), "_earlier": F.add_months(started, -100 * 12)})
+    # Only dates this old can settle a doubt, and few are.
+    old_dates = keyed.where(~is_placeholder_date(started) & (F.year(started) + 100 <= horizon))
+    witnesses = old_dates.select("_key", started.alias("_earlier"), F.lit(True).alias("_confirmed")).distinct()
+    fits_only_if_earlier = (F.year(started) - F.col("report_year").cast("long")).between(2, 101)
+    is_late = fits_only_if_earlier & ((F.year(started) > horizon) | F.col("_confirmed"))
+    date = F.when(is_placeholder_date(started), None).when(is_late, century_earlier).otherwise(started)
     repairs = {
         "key": F.col("_key") != F.col("api_num"),
         "location": F.col("_place").isNotNull(),
-        "date": ~F.col("_date").eqNullSafe(F.col("first_prod_date")),
+        "date": ~date.eqNullSafe(started),
+    }
+    corrected = {
+        "repairs": names_that_hold(repairs),
+        "api_num": F.col("_key"),
+        "lat": F.coalesce("_place.lat", "lat"),
+        "long": F.coalesce("_place.long", "long"),
+        "first_prod_date": date,
     }
-    return fixed.withColumns(
-        {
-            "repairs": names_that_hold(repairs),
-            "api_num": F.col("_key"),
-            "lat": F.coalesce("_place.lat", "lat"),
-            "long": F.coalesce("_place.long", "long"),
-            "first_prod_date": F.col("_date"),
-        }
-    ).drop("_key", "_place", "_date")
+    return (
+        keyed.join(skew_safe(witnesses), ["_key", "_earlier"], "left")
+        .withColumn("_place", _repaired_place())
+        .withColumns(corrected)
+        .select(*completions.drop("repairs").columns, "repairs")
+    )
 
 
 def _repaired_key() -> Column:
-    key = F.trim("api_num")
-    dashed_or_not = rf"\A{STATE_CODE}(-?)([0-9]{{3}})\1([0-9]{{5,}})\1([0-9]{{2}})\z"
-    return F.when(key.rlike(dashed_or_not), F.regexp_replace(key, dashed_or_not, f"{STATE_CODE}-$2-$3-$4")).otherwise(
-        F.col("api_num")
-    )
+    undashed = rf"\A{STATE_CODE}([0-9]{{3}})([0-9]{{5,}})([0-9]{{2}})\z"
+    key = F.regexp_replace(F.trim("api_num"), undashed, f"{STATE_CODE}-$1-$2-$3")
+    padded = api_number(*(F.split_part(key, F.lit("-"), F.lit(part)) for part in (2, 3, 4)))
+    return F.when(matches_whole(key, STATE_CODE + "-[0-9]+" * 3), padded).otherwise(F.col("api_num"))
 
 
 def _repaired_place() -> Column:
@@ -45,13 +62,3 @@ def _repaired_place() -> Column:
     lat, long = F.col("lat"), F.col("long")
     readings = ((long, lat), (lat, -long), (long, -lat))
     return F.coalesce(*(F.when(is_located(y, x), F.struct(y.alias("lat"), x.alias("long"))) for y, x in readings))
-
-
-def _repaired_date() -> Column:
-    started = F.col("first_prod_date")
-    years_ahead = F.year(started) - F.col("report_year")
-    return (
-        F.when(is_placeholder_date(started), None)
-        .when(years_ahead.between(10, 101), F.add_months(started, -100 * 12))
-        .otherwise(started)
-    )
