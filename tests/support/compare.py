@@ -1,23 +1,38 @@
 """Comparing results as unordered rows, with a tolerance for floating-point sums."""
 
+import io
 import math
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
-
-
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of a DuckDB query over the tables in a folder."""
+from pyspark.sql.types import StructType
+
+# DuckDB widens whole numbers by rules of its own, so their width is left to the hand-worked tests.
+_WHOLE_NUMBERS = {"INTEGER", "BIGINT", "HUGEINT"}
+_DUCKDB_TYPES = {
+    "int": _WHOLE_NUMBERS,
+    "bigint": _WHOLE_NUMBERS,
+    "double": {"DOUBLE"},
+    "string": {"VARCHAR"},
+    "boolean": {"BOOLEAN"},
+    "date": {"DATE"},
+    "timestamp_ntz": {"TIMESTAMP"},
+}
+
+
+def run_sql(sql: str, data_dir: str) -> tuple[dict[str, str], list[tuple]]:
+    """Column types by name, and rows, of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
         # Tables rather than views: Parquet's statistics leave out NaN, which misleads DuckDB's optimizer.
         for path in Path(data_dir).glob("*.parquet"):
             if re.search(rf"\b{path.stem}\b", sql):
                 connection.read_parquet(str(path)).create(path.stem)
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        return dict(zip(result.columns, map(str, result.types))), result.fetchall()
 
 
 def sql_records(sql: str, data_dir: str) -> list[dict]:
@@ -28,10 +43,26 @@ def sql_records(sql: str, data_dir: str) -> list[dict]:
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
-    assert actual.columns == columns, f"{actual.columns} != {columns}"
+    assert actual.columns == list(columns), f"{actual.columns} != {list(columns)}"
+    for name, data_type in actual.dtypes:
+        assert columns[name] in _DUCKDB_TYPES[data_type], f"{name} is {data_type}, not {columns[name]}"
     assert_same_rows(actual, rows)
 
 
+def assert_table(actual: DataFrame, columns: str, *rows: Sequence) -> None:
+    """The result has exactly these columns, given as ``name type, ...``, and these rows."""
+    assert actual.schema.simpleString() == StructType.fromDDL(columns).simpleString(), actual.schema.simpleString()
+    assert_same_rows(actual, rows)
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that pass through any shuffle of a plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):

@@ -4,16 +4,17 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import completion, files_under, filing, frame
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, shuffled_columns
 from wellspark.operators.years import select_report_years
 from wellspark.options import ReportOptions
 from wellspark.plans import reissues
 from wellspark.plans.directory import directory_table, upsert_snapshots, well_directory
-from wellspark.plans.report import production_summary
+from wellspark.plans.report import production_summary, refresh_report
 from wellspark.schemas import COMPLETIONS, PRODUCTION, PRODUCTION_REISSUES
 from wellspark.sources.tables import read_table
 from wellspark.sources.versioned import CSV, KeyedTable, ManifestLog, YearlyTable
@@ -56,14 +57,30 @@ def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
 
 
 def test_upserts_replace_and_delete_whole_keys_across_a_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k"], max_writes=3)
+    table = KeyedTable(spark, str(tmp_path), ["k"], buckets=1, max_writes=3)
     expected = {}
     for batch in ({"a": [1, 2], None: [3], "b": [4]}, {"a": [5], "b": [-1]}, {None: [6, 6]}, {"b": [7], "a": [-1]}):
         rows = spark.createDataFrame([(k, v) for k, values in batch.items() for v in values], "k string, v int")
         table.upsert(rows, delete_if=F.col("v") < 0)
         expected |= batch
         assert_same_rows(table.read(), [(k, v) for k, values in expected.items() for v in values if v > 0])
-    assert len(table.log.get()["paths"]) == 2
+    assert len(table.log.get()["writes"]["_bucket=0"]) == 2
+
+
+def test_lookups_and_compactions_open_only_their_own_bucket(no_broadcasts, tmp_path):
+    table = KeyedTable(no_broadcasts, str(tmp_path), ["id"], buckets=5, max_writes=2)
+    table.rewrite(no_broadcasts.range(100).withColumn("v", F.lit("old")))
+    others = [path for path in tmp_path.rglob("*.parquet") if 7 not in pq.read_table(path)["id"].to_pylist()]
+    assert len(others) == 4
+    for path in others:
+        path.write_text("made-up damage that would fail any read")
+
+    seven = no_broadcasts.range(7, 8)
+    table.upsert(seven.withColumn("v", F.lit("new")))
+    assert {len(writes) for writes in table.log.get()["writes"].values()} == {1}
+    found = KeyedTable(no_broadcasts, str(tmp_path), ["id"]).lookup(seven)
+    assert shuffled_columns(found) == set()
+    assert_same_rows(found, [(7, "new")])
 
 
 def test_reissues_apply_once_and_older_ones_never(spark, tmp_path):
@@ -87,14 +104,14 @@ def test_reports_are_rebuilt_only_for_changed_input_or_options(spark, tmp_path):
     reports = YearlyTable(spark, str(tmp_path), CSV)
     production = frame(spark, [filing(1, 2020, oil_prod=1.0), filing(2, 2020, oil_prod=2.0)], PRODUCTION)
     first, moved = (frame(spark, [completion(**{name: "X"})], COMPLETIONS) for name in ("facility_num", "well_name"))
-    assert reissues.refresh_report(reports, production, first) == 1
+    assert refresh_report(reports, production, first) == 1
 
     before = files_under(tmp_path)
-    assert reissues.refresh_report(reports, production.repartition(3), first) is None
+    assert refresh_report(reports, production.repartition(3), first) is None
     assert files_under(tmp_path) == before
 
-    assert reissues.refresh_report(reports, production, moved) == 2
-    assert reissues.refresh_report(reports, production, moved, ReportOptions(remove_co2_wells=False)) == 3
+    assert refresh_report(reports, production, moved) == 2
+    assert refresh_report(reports, production, moved, ReportOptions(remove_co2_wells=False)) == 3
     assert [reports.read(version).where("well_name = 'X'").count() for version in (1, 2, 3)] == [0, 1, 4]
 
 

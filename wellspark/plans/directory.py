@@ -32,9 +32,9 @@ def well_directory(completions: DataFrame, details: Sequence[str] = DETAILS) ->
     return _merge_entries(_as_entries(completions), details)
 
 
-def directory_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+def directory_table(spark: SparkSession, table_dir: str, buckets: int | None = None) -> KeyedTable:
     """A stored directory."""
-    return KeyedTable(spark, table_dir, ("api_num",))
+    return KeyedTable(spark, table_dir, ("api_num",), buckets=buckets)
 
 
 def upsert_snapshots(directory: KeyedTable, completions: DataFrame) -> None:

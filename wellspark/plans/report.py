@@ -5,8 +5,11 @@ columns.
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict
+from functools import partial
+from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.operators.cleaning import (
@@ -17,6 +20,7 @@ from wellspark.operators.cleaning import (
     require_columns,
     with_api_number,
 )
+from wellspark.operators.digests import digest_of, tables_digest
 from wellspark.operators.joins import find_hot_keys, join_completions
 from wellspark.operators.rollup import (
     by_well,
@@ -29,7 +33,8 @@ from wellspark.operators.rollup import (
 )
 from wellspark.operators.years import latest_snapshot, select_report_years
 from wellspark.options import DEFAULT_OPTIONS, ReportOptions
-from wellspark.sources.report_csv import read_yearly_csv, write_yearly_csv
+from wellspark.sources.versioned import CSV, YearlyTable
+from wellspark.workspace import run_concurrently
 
 
 def formation_rates(
@@ -89,10 +94,44 @@ def annual_well_report(
     return join_completions(summary, snapshot, years=F.lit(list(options.years)), hot_wells=hot_wells)
 
 
+def report_folder(spark: SparkSession, output_dir: str) -> YearlyTable:
+    """A folder of reports as CSV per year, with every version that has been published there."""
+    return YearlyTable(spark, output_dir, CSV)
+
+
+def refresh_report(
+    reports: YearlyTable, production: DataFrame, completions: DataFrame, options: ReportOptions = DEFAULT_OPTIONS
+) -> int | None:
+    """Publish the annual well report as a new version, unless its input and options are unchanged.
+
+    All years are rebuilt together, because the newest completions snapshot is part of each of them. The version
+    has exactly the chosen years; one without rows gets a file with just the header.
+    """
+    write = partial(reports.write, annual_well_report(production, completions, options), years=options.years)
+    fingerprint = partial(_report_fingerprint, production, completions, options)
+    if reports.fingerprint() is None:
+        current, draft = run_concurrently(production.sparkSession, call, [fingerprint, write])
+    elif (current := fingerprint()) != reports.fingerprint():
+        draft = write()
+    else:
+        return None
+    return reports.publish(draft, fingerprint=current, keep_other_years=False)
+
+
+def _report_fingerprint(production: DataFrame, completions: DataFrame, options: ReportOptions) -> str:
+    """A hash of the options and of the rows and columns that the report reads."""
+    inputs = {
+        "production": select_report_years(production, options.years),
+        "completions": latest_snapshot(completions, options.years),
+    }
+    read = {name: keep_columns(rows, ["report_year", *options.source_columns[name]]) for name, rows in inputs.items()}
+    return digest_of(asdict(options), tables_digest(read))
+
+
 def write_annual_well_report(
     production: DataFrame, completions: DataFrame, output_dir: str, options: ReportOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Write the report to a new folder as CSV per year, and return it as parsed from those files."""
-    report = annual_well_report(production, completions, options)
-    write_yearly_csv(report, output_dir)
-    return read_yearly_csv(report.sparkSession, output_dir, report.schema)
+    """Bring a new or existing :func:`report_folder` up to date, and return the report as parsed from its files."""
+    reports = report_folder(production.sparkSession, output_dir)
+    refresh_report(reports, production, completions, options)
+    return reports.read()

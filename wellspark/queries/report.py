@@ -1,12 +1,15 @@
 """The annual well report and the tables that it is made of."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wellspark.operators.years import select_report_years, union_all
 from wellspark.options import DEFAULT_OPTIONS, ReportOptions
 from wellspark.plans import report
-from wellspark.sources.report_csv import read_yearly_csv, write_yearly_csv
+from wellspark.sources.report_csv import csv_reader, read_yearly_csv, write_yearly_csv
 from wellspark.sources.tables import read_table
-from wellspark.workspace import new_folder
+from wellspark.sources.versioned import YearlyTable
+from wellspark.workspace import new_folder, run_concurrently
 
 # The rows of a spreadsheet, less one for the header.
 SPREADSHEET_ROWS = 2**20 - 1
@@ -29,6 +32,9 @@ FLARING_OPTIONS = ReportOptions(
     completions_fill=(),
 )
 
+# Another choice of years, from the first that was ever published.
+LONG_VIEW_OPTIONS = ReportOptions(years=(1999, 2021, 2024))
+
 
 def formation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned filings of all years, with oil equivalent and daily rate."""
@@ -48,7 +54,10 @@ def clean_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_well_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: ReportOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Write each well's yearly totals and type with its latest completion details, as CSV per year."""
+    """Write each well's yearly totals and type with its latest completion details, as CSV per year.
+
+    ``output_dir`` may already hold reports. They stay readable, and nothing is written if they are up to date.
+    """
     return report.write_annual_well_report(
         read_table(spark, data_dir, "production"),
         read_table(spark, data_dir, "completions"),
@@ -73,3 +82,28 @@ def export_yearly_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_dir or new_folder(spark, "export")
     write_yearly_csv(rows, output_dir, rows_per_file=SPREADSHEET_ROWS)
     return read_yearly_csv(spark, output_dir, rows.schema)
+
+
+def maintain_report_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the report into one folder for the usual years, for others, and for those again; list what it then holds.
+
+    Returns the header and control totals of each year of each version, all read from the CSV files.
+    """
+    output_dir = output_dir or new_folder(spark, "report")
+    for options in (DEFAULT_OPTIONS, LONG_VIEW_OPTIONS, LONG_VIEW_OPTIONS):
+        annual_well_report(spark, data_dir, output_dir, options)
+    reports = report.report_folder(spark, output_dir)
+    listed = [(version, year) for version in reports.log.versions() for year in reports.folders(version)]
+    return union_all(run_concurrently(spark, lambda entry: _report_totals(spark, reports, *entry), listed))
+
+
+def _report_totals(spark: SparkSession, reports: YearlyTable, version: int, year: int) -> DataFrame:
+    return select_report_years(reports.read(version), [year]).agg(
+        F.lit(version).alias("version_no"),
+        F.lit(year).alias("report_year"),
+        F.lit(version == reports.log.get()["version"]).alias("is_current"),
+        F.lit(",".join(csv_reader(spark).load(reports.folders(version)[year]).columns)).alias("header"),
+        F.count("*").alias("n_rows"),
+        F.count("api_num_right").alias("matched_rows"),
+        F.zeroifnull(F.sum("boe_prod")).alias("boe_prod"),
+    )

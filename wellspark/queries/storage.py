@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wellspark.operators.years import latest_snapshot, report_years, select_report_years, union_all
 from wellspark.plans import reissues
 from wellspark.plans.directory import directory_table, upsert_snapshots
-from wellspark.plans.report import production_summary
+from wellspark.plans.report import production_summary, refresh_report, report_folder
 from wellspark.sources.tables import read_table
-from wellspark.sources.versioned import CSV, Draft, YearlyTable
+from wellspark.sources.versioned import Draft, YearlyTable
 from wellspark.workspace import new_folder, run_concurrently
 
 
@@ -53,7 +53,7 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Rehearse recovery, and return the yearly totals that readers get after each of three refreshes.
 
     The first is stopped between writing and publishing, the second finishes, and the third finds nothing to
-    do. Each opens the table afresh, so it knows only what is stored.
+    do. Each opens the table afresh, so it knows only what is stored. Without reissues all three are skipped.
     """
     root = output_dir or new_folder(spark, "summary")
     _publish_first_summary(spark, data_dir, root)
@@ -68,10 +68,10 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def rebuild_reports_after_reissue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the CSV reports from the first issues, refresh them from the newest, and return the current."""
-    reports = YearlyTable(spark, output_dir or new_folder(spark, "reports"), CSV)
+    reports = report_folder(spark, output_dir or new_folder(spark, "reports"))
     production, completions = (read_table(spark, data_dir, name) for name in ("production", "completions"))
-    reissues.refresh_report(reports, production, completions)
-    reissues.refresh_report(
+    refresh_report(reports, production, completions)
+    refresh_report(
         reports,
         reissues.current_issues(production, read_table(spark, data_dir, "production_reissues")),
         reissues.current_issues(completions, read_table(spark, data_dir, "completion_reissues")),

@@ -21,19 +21,23 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wellspark.operators.joins import same_key
+from wellspark.functions.text import quoted
+from wellspark.operators.joins import same_key, skew_safe
 from wellspark.sources.files import Folder
-from wellspark.sources.report_csv import csv_reader, write_yearly_csv
+from wellspark.sources.report_csv import csv_reader, header_line, write_yearly_csv
 
 Manifest = dict[str, Any]
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class FileFormat:
-    """How to write rows into subfolders of a new path, and how to read them again."""
+    """How to write rows into subfolders of a new path, how to read them again, and how to show that there are none."""
 
     write: Callable[[DataFrame, str, Sequence[str]], None]
     reader: Callable[[SparkSession], DataFrameReader]
+    write_empty: Callable[[Folder, Sequence[str]], None]
 
     def read(self, spark: SparkSession, base: str, paths: Iterable[str], schema: StructType) -> DataFrame:
         """One scan over published folders below ``base``, with their ``write_id`` as a last column."""
@@ -46,8 +50,13 @@ class FileFormat:
 PARQUET = FileFormat(
     write=lambda rows, path, folders: rows.write.partitionBy(*folders).parquet(path),
     reader=lambda spark: spark.read.format("parquet"),
+    write_empty=lambda folder, columns: folder.create_text("_SUCCESS", ""),
+)
+CSV = FileFormat(
+    write=write_yearly_csv,
+    reader=csv_reader,
+    write_empty=lambda folder, columns: folder.create_text("part-00000.csv", header_line(columns)),
 )
-CSV = FileFormat(write=write_yearly_csv, reader=csv_reader)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -117,19 +126,29 @@ class YearlyTable:
         self._data = f"{root}/data"
         self._format = file_format
 
-    def write(self, rows: DataFrame, issued_at: Mapping[int, datetime] | None = None) -> Draft:
+    def write(
+        self, rows: DataFrame, issued_at: Mapping[int, datetime] | None = None, years: Iterable[int] = ()
+    ) -> Draft:
         """Write rows by year, unseen by readers. There is no shuffle: a year is written by many tasks.
 
         Args:
             issued_at: For reissued years, the issue that the rows come from.
+            years: Years that get a folder even without rows, so that an empty year can be told from a lost one.
         """
         folder = new_write_folder()
         self._format.write(rows, f"{self._data}/{folder}", ["report_year"])
         names = Folder(self._spark, f"{self._data}/{folder}").names()
-        years = [int(name.removeprefix("report_year=")) for name in names if name.startswith("report_year=")]
-        paths = {year: f"{folder}/report_year={year}" for year in sorted(years)}
+        written = {int(name.removeprefix("report_year=")) for name in names if name.startswith("report_year=")}
+        paths = {year: f"{folder}/report_year={year}" for year in sorted({*written, *years})}
+        columns = rows.drop("report_year").columns
+        for year in paths.keys() - written:
+            self._format.write_empty(Folder(self._spark, f"{self._data}/{paths[year]}"), columns)
         return Draft(paths, issued_at or {}, rows.schema)
 
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows that :meth:`write` has written."""
+        return self._format.read(self._spark, self._data, draft.paths.values(), draft.schema).drop("write_id")
+
     def publish(self, draft: Draft, fingerprint: str | None = None, keep_other_years: bool = True) -> int:
         """Make the draft's years current and return the new version's number.
 
@@ -157,6 +176,14 @@ class YearlyTable:
         """The years of the current version, in order."""
         return sorted(entry["year"] for entry in self.log.latest().get("years", []))
 
+    def folders(self, version: int | None = None) -> dict[int, str]:
+        """Where each year of a version lies, by default of the current one, for tools that read the files directly."""
+        return {entry["year"]: f"{self._data}/{entry['path']}" for entry in self.log.get(version)["years"]}
+
+    def fingerprint(self) -> str | None:
+        """What the current version was published with; None if there is none."""
+        return self.log.latest().get("fingerprint")
+
     def issues(self, version: int | None = None) -> dict[int, datetime]:
         """When each year that comes from a reissue was issued."""
         manifest = self.log.latest() if version is None else self.log.get(version)
@@ -182,15 +209,31 @@ def _widened(stored: StructType, written: StructType) -> StructType:
 class KeyedTable:
     """A versioned Parquet table for frequent small upserts, such as those of a stream.
 
-    An upsert writes only its own rows, and reading hides the rows that later upserts replaced. Once
-    ``max_writes`` folders have piled up they are rewritten as one, so reading stays cheap.
+    Rows lie in hash buckets. An upsert writes only its own rows, and reading hides the rows that later upserts
+    replaced. A bucket in which ``max_writes`` folders have piled up is rewritten as one. Neither that nor a
+    lookup opens any other bucket, so their cost follows the keys and not the table.
+
+    Args:
+        bucket_by: The columns that lookups give, by default the keys. Rows with one key must agree in them.
+        buckets: By default ``spark.sql.shuffle.partitions``. The first write fixes it, so choose it for the size
+            that the table will reach.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_writes: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
+        max_writes: int = 16,
+    ) -> None:
         self.log = ManifestLog(spark, root)
         self._spark = spark
         self._data = f"{root}/data"
         self._keys = keys
+        self._bucket_by = list(bucket_by or keys)
+        self._first_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._max_writes = max_writes
 
     def upsert(self, rows: DataFrame, delete_if: Column | None = None) -> None:
@@ -198,37 +241,61 @@ class KeyedTable:
 
         Rows that meet ``delete_if`` remove their key's stored rows without taking their place.
         """
-        previous = self.log.latest()
-        self._publish(previous, rows, previous.get("paths", []), delete_if)
-        if len(previous.get("paths", [])) + 1 >= self._max_writes:
-            self.rewrite(self.read())
+        self._publish(rows, replaced=(), delete_if=delete_if)
+        if crowded := [name for name, writes in self.log.get()["writes"].items() if len(writes) >= self._max_writes]:
+            self._publish(self._read(crowded), replaced=crowded)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Publish ``rows`` as the whole table."""
-        self._publish(self.log.latest(), rows, kept_paths=[])
+        self._publish(rows, replaced=self.log.latest().get("writes", ()))
 
     def read(self) -> DataFrame:
         """The current rows."""
+        return self._read(None)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal some wanted row in the ``bucket_by`` columns. Nulls match nothing.
+
+        Only their buckets are read, and they are not shuffled unless too many keys are wanted to broadcast.
+        """
+        keys = wanted.select(*self._bucket_by)
+        sizes = dict(keys.groupBy(self._bucket(self.log.get()["buckets"])).count().collect())
+        keys = F.broadcast(keys) if sum(sizes.values()) <= MAX_BROADCAST_KEYS else skew_safe(keys.distinct())
+        rows = self._read([f"_bucket={bucket}" for bucket in sizes])
+        return rows.join(keys, self._bucket_by, "left_semi").select(*map(quoted, rows.columns))
+
+    def _bucket(self, buckets: int) -> Column:
+        # As text, so that a lookup with a narrower number type finds the same bucket.
+        return F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in self._bucket_by)), F.lit(buckets))
+
+    def _read(self, buckets: Sequence[str] | None) -> DataFrame:
         manifest = self.log.get()
-        paths = manifest["paths"]
-        rows = PARQUET.read(self._spark, self._data, paths, StructType.fromJson(manifest["schema"]))
-        if len(paths) > 1:
-            # The oldest and largest folder replaces nothing, so it is left out of the aggregation.
-            upserts = rows.where(F.col("write_id") != paths[0].removeprefix("write_id="))
-            newest = upserts.groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
-            replaced = same_key("stored", "newest", self._keys) & (F.col("_version") < F.col("_newest"))
-            rows = rows.alias("stored").join(newest.alias("newest"), replaced, "left_anti")
-        return rows.where(~F.col("_deleted")).drop("_version", "_deleted", "write_id")
-
-    def _publish(
-        self, previous: Manifest, rows: DataFrame, kept_paths: list[str], delete_if: Column | None = None
-    ) -> None:
-        folder = new_write_folder()
+        writes = manifest["writes"]
+
+        def scan(skipped: int) -> DataFrame:
+            chosen = writes if buckets is None else buckets
+            paths = [f"{write}/{bucket}" for bucket in chosen for write in writes.get(bucket, [])[skipped:]]
+            return PARQUET.read(self._spark, self._data, paths, StructType.fromJson(manifest["schema"]))
+
+        # A bucket's oldest and largest folder replaces nothing, so it is left out of the aggregation.
+        newest = scan(skipped=1).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
+        replaced = same_key("stored", "newest", self._keys) & (F.col("_version") < F.col("_newest"))
+        rows = scan(skipped=0).alias("stored").join(newest.alias("newest"), replaced, "left_anti")
+        return rows.where(~F.col("_deleted")).drop("_version", "_deleted", "_bucket", "write_id")
+
+    def _publish(self, rows: DataFrame, replaced: Iterable[str], delete_if: Column | None = None) -> None:
+        previous, folder = self.log.latest(), new_write_folder()
+        buckets = previous.get("buckets", self._first_buckets)
         marked = rows.withColumns(
             {
                 "_version": F.lit(previous.get("version", 0) + 1),
                 "_deleted": F.lit(False) if delete_if is None else delete_if.eqNullSafe(True),
+                "_bucket": self._bucket(buckets),
             }
         )
-        marked.write.parquet(f"{self._data}/{folder}")
-        self.log.publish(previous, paths=[*kept_paths, folder], schema=marked.schema.jsonValue())
+        PARQUET.write(marked.repartition(buckets, "_bucket"), f"{self._data}/{folder}", ["_bucket"])
+        writes = previous.get("writes", {}) | {bucket: [] for bucket in replaced}
+        for name in Folder(self._spark, f"{self._data}/{folder}").names():
+            if name.startswith("_bucket="):
+                writes[name] = [*writes.get(name, []), folder]
+        self.log.publish(previous, buckets=buckets, writes=writes, schema=marked.schema.jsonValue())

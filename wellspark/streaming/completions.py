@@ -14,4 +14,4 @@ def maintain_well_directory(spark: SparkSession, landing: Landing, table_dir: st
     The state is each well's best row so far, so a late row of an older snapshot never displaces a newer one.
     """
     wells = well_directory(landing.read(spark, COMPLETIONS))
-    return landing.start_updates(wells, directory_table(spark, table_dir).upsert)
+    return landing.start_updates(wells, directory_table(spark, table_dir, landing.state_partitions).upsert)

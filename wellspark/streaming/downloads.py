@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wellspark.operators.joins import skew_safe
 from wellspark.operators.ordering import with_previous_value
 from wellspark.schemas import ARCHIVES
 from wellspark.sources.archives import zip_files
@@ -30,26 +29,26 @@ def archive_changes(downloads: DataFrame) -> DataFrame:
     )
 
 
-def changes_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+def changes_table(spark: SparkSession, state_dir: str, buckets: int | None = None) -> KeyedTable:
     """The result of :func:`watch_archive_changes`."""
-    return KeyedTable(spark, f"{state_dir}/changes", YEARLY_ARCHIVE)
+    return KeyedTable(spark, f"{state_dir}/changes", YEARLY_ARCHIVE, buckets=buckets)
 
 
 def watch_archive_changes(runs: DataFrame, landing: Landing, state_dir: str) -> StreamingQuery:
     """Track when each feed's yearly archives really change, in the order of download and not of arrival.
 
     A late download can fall between any two earlier ones, so every download's hash is kept in a table, and
-    each batch recounts the archives that it touches. Contents are hashed as they are read and go no further.
+    each batch looks up and recounts just the archives that it touches. Contents are hashed as they are read.
     """
     spark = runs.sparkSession
-    history = KeyedTable(spark, f"{state_dir}/downloads", ("run_id", "file_name"))
-    changes = changes_table(spark, state_dir)
+    download = (*YEARLY_ARCHIVE, "run_id")
+    history = KeyedTable(spark, f"{state_dir}/downloads", download, YEARLY_ARCHIVE, landing.state_partitions)
+    changes = changes_table(spark, state_dir, landing.state_partitions)
 
     @reads_batch_repeatedly
     def store(arrived: DataFrame) -> None:
         history.upsert(arrived)
-        touched = skew_safe(arrived.select(*YEARLY_ARCHIVE).distinct())
-        changes.upsert(archive_changes(history.read().join(touched, YEARLY_ARCHIVE, "left_semi")))
+        changes.upsert(archive_changes(history.lookup(arrived)))
 
     hashed = zip_files(landing.read(spark, ARCHIVES)).withColumn("sha256", F.sha2("content", 256)).drop("content")
     return landing.start_updates(hashed.join(runs.select("run_id", "feed_id"), "run_id"), store)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wellspark.functions.numeric import sums
 from wellspark.functions.wells import has_production_days
+from wellspark.operators.cleaning import identified_wells
 from wellspark.operators.joins import find_hot_keys, join_completions, same_key
 from wellspark.operators.years import latest_snapshot, select_report_years
 from wellspark.options import DEFAULT_OPTIONS, ReportOptions
@@ -14,14 +15,14 @@ from wellspark.plans.report import clean_completions, formation_rates, productio
 from wellspark.schemas import PRODUCTION, PRODUCTION_REISSUES
 from wellspark.sources.versioned import KeyedTable, YearlyTable, no_rows
 from wellspark.streaming.runtime import Landing, reads_batch_repeatedly
-from wellspark.workspace import materialize
+from wellspark.workspace import new_work_folder
 
 
 def ingest_production(spark: SparkSession, landing: Landing, table_dir: str) -> StreamingQuery:
     """Clean arriving filings and append each distinct one exactly once to a Parquet table stored by year."""
     rates = formation_rates(landing.read(spark, PRODUCTION))
     writer = rates.writeStream.format("parquet").partitionBy("report_year").option("path", table_dir)
-    return landing.start(spark, writer)
+    return landing.start(writer)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -30,9 +31,9 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_dir).select(*schema.names)
 
 
-def report_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+def report_table(spark: SparkSession, table_dir: str, buckets: int | None = None) -> KeyedTable:
     """The table of :func:`maintain_annual_well_report`."""
-    return KeyedTable(spark, table_dir, ("report_year", "api_num"))
+    return KeyedTable(spark, table_dir, ("report_year", "api_num"), buckets=buckets)
 
 
 def maintain_annual_well_report(
@@ -40,18 +41,20 @@ def maintain_annual_well_report(
 ) -> StreamingQuery:
     """Keep the annual well report current against fixed completions.
 
-    The running totals are stream state. Each batch rewrites the report rows of just the wells it touched,
-    and deletes those of wells that no longer pass the day filter.
+    The running totals are stream state. Each batch looks up the completions of just the wells it touched,
+    rewrites their report rows, and deletes those of wells that no longer pass the day filter.
     """
     if not options.remove_co2_wells:
         raise ValueError("completions without production can only be listed once all filings are in")
     spark = completions.sparkSession
-    table = report_table(spark, table_dir)
-    snapshot = materialize(clean_completions(latest_snapshot(completions, options.years), options), "snapshot")
-    hot_wells = materialize(find_hot_keys(snapshot, ["api_num"]), "hot-wells")
+    table = report_table(spark, table_dir, landing.state_partitions)
+    snapshot = KeyedTable(spark, new_work_folder(spark, "snapshot"), ["api_num"], buckets=landing.state_partitions)
+    snapshot.rewrite(identified_wells(clean_completions(latest_snapshot(completions, options.years), options)))
+    hot_wells = find_hot_keys(snapshot.read(), ["api_num"])
 
+    @reads_batch_repeatedly
     def store(wells: DataFrame) -> None:
-        rows = join_completions(wells, snapshot, hot_wells=hot_wells)
+        rows = join_completions(wells, snapshot.lookup(wells), hot_wells=hot_wells)
         table.upsert(rows, delete_if=~has_production_days(F.col("prod_days")))
 
     filings = select_report_years(landing.read(spark, PRODUCTION), options.years)

@@ -1,7 +1,6 @@
 """What the streaming jobs share: the file source, the trigger and the state store."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +27,8 @@ class Landing:
         files_per_batch: The most files that one batch takes; by default all that are new.
         interval: Keep running and look for files this often, such as ``"1 minute"``. By default the job
             stops once it has taken in the files that are there.
-        state_partitions: How many ways the state is split; by default ``spark.sql.shuffle.partitions``. The first
-            start fixes it for the life of the checkpoint, so choose it for the size that the state will reach.
+        state_partitions: How many ways the state and the job's keyed tables are split; by default
+            ``spark.sql.shuffle.partitions``. The first start fixes it, so choose it for the size that they will reach.
     """
 
     folder: str
@@ -39,23 +38,25 @@ class Landing:
     state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The arriving rows."""
+        """The arriving rows, in a session of their own. It has the settings of ``spark``, which stay as they are."""
+        settings = STATE_STORE_DEFAULTS | spark.conf.getAll
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        session = spark.newSession()
+        for key, value in settings.items() - session.conf.getAll.items():
+            session.conf.set(key, value)
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.schema(schema).options(**limits).parquet(self.folder)
+        return session.readStream.schema(schema).options(**limits).parquet(self.folder)
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream of these rows."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = {key: value for key, value in STATE_STORE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _while_starting(spark, settings):
-            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_dir)
+        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_dir)
 
     def start_updates(self, rows: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
         """Hand each batch's changed rows to ``store``, which must tolerate getting a batch twice."""
         writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
-        return self.start(rows.sparkSession, writer)
+        return self.start(writer)
 
 
 def reads_batch_repeatedly(store: Callable[[DataFrame], None]) -> Callable[[DataFrame], None]:
@@ -68,19 +69,3 @@ def reads_batch_repeatedly(store: Callable[[DataFrame], None]) -> Callable[[Data
             batch.unpersist()
 
     return store_cached
-
-
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings just long enough for a starting stream to take its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -47,6 +47,11 @@ def work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/wellspark/work/{spark.sparkContext.applicationId}"
 
 
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for a working table."""
+    return f"{work_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -58,7 +63,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and tells the optimizer the true size, so
     that it broadcasts the result only when it is small.
     """
-    return _stored_at(rows, f"{work_folder(rows.sparkSession)}/{purpose}-{uuid4().hex}")
+    return _stored_at(rows, new_work_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
