@@ -121,7 +121,7 @@ def _database(oil: float, **layout) -> bytes:
     production = [
         filing(1, oil_prod=oil, prod_days=10.0, depth=5, note="é"),
         filing(1, oil_prod=float(oil), note=""),
-        filing(2, prod_days=0, gas_prod=6, name="two\nlines"),
+        filing(2, prod_days=0, gas_prod=6, name='two\nlines, ["\\ud800 😀\\'),
         filing(3, sidetrack_num=None, name="", note={"nested": [1]}),
     ]
     completions = [
@@ -150,6 +150,13 @@ UNREADABLE_DATABASES = (
     database([filing(oil_prod=math.nan)]),
     database([filing(api_seq_num=5)]),
     database(completions=[completion(first_prod_date="2021-02-30")]),
+    database([filing(oil_prod=[5])]),
+    database([filing(name="half")]).replace(b"half", rb"\\\ud800"),
+    database([filing(name="bytes")]).replace(b"bytes", b"\xff"),
+    ONE.replace(b'"rows": [[', b'"rows": [1, [', 1),
+    ONE.replace(b"], [", b"] [", 1),
+    ONE.replace(b"null", b"nil", 1),
+    ONE.replace(b"null]", b"null,]", 1),
 )
 
 
@@ -198,6 +205,7 @@ def odd_downloads() -> Downloads:
     downloads.run(910, first)
     downloads.run(910, {**first, 2022: archive(2022, _database(1, without=["gas_type"]))})
     downloads.run(911, {**first, 2023: archive(2023, _database(1, without=["oil_prod"], extra=["Oil_Prod"]))})
+    downloads.run(912, {year: archive(year, ONE) for year in (2021, 2022, 2023)}, report_years=[2023, 2021, 2022, 2021])
     for feed_id, content in enumerate(UNREADABLE_DATABASES, start=920):
         downloads.run(feed_id, {**first, 2023: archive(2023, content)})
     return downloads
@@ -230,8 +238,11 @@ def odd_manifests() -> list[dict]:
     }
     texts = {key: json.dumps(body) for key, body in bodies.items()}
     texts[904, "database", "current"] = ' {"a": {"year": 1}, "a": {"year": 2}}\n'
+    texts[905, "database", "current"] = '{"a": {"year": 2020, "year": 2021, "path": "p"}, "b": {"year": 2022}}'
+    texts[906, "database", "current"] = '{"a": {"path": {"x": 1, "x": 2}, "note": [{"x": 1, "x": 2}], "year": 2021}}'
     malformed = ("", " ", "null", "[]", "[{}]", '{"a": {}', '{"a": {}} x', "{}{}", "{},{}", "{}]", '{"a": 1}')
     malformed += ('{"a": {}, "b": null}', '{"a": []}', '{"a": "{}"}', "{'a': {}}", '{"a": {},}', '""')
+    malformed += ('{"a": {"year": [x]}}', '{"a": {"year": [1,]}}', '{"a": {"path": "\\q"}}', '{"a": {"path": "\n"}}')
     texts.update({(feed_id, "zip", "current"): body for feed_id, body in enumerate(malformed, start=903)})
     return [
         {"feed_id": feed_id, "stage": stage, "version_tag": tag, "folder": "/feed", "body": body}

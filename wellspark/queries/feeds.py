@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.options import DEFAULT_NAMING, ArchiveNaming
-from wellspark.refresh import inventory, layouts, lineage, runs
+from wellspark.refresh import audit, inventory, layouts, lineage, runs
 from wellspark.refresh.job import RefreshSettings, refresh
 from wellspark.refresh.store import CONVERT, EXTRACT, FeedStore
 from wellspark.sources import archives
@@ -121,6 +121,13 @@ def refresh_reports_strict(spark: SparkSession, data_dir: str, output_dir: str |
     return refresh(*_runs_and_archives(spark, data_dir), _store(spark, output_dir))
 
 
+def audit_refresh_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh with a folder for each version, then list the store's manifests and trace each report to its database."""
+    store = _store(spark, output_dir)
+    refresh(*_runs_and_archives(spark, data_dir), store, RefreshSettings(strict=False, folder_per_feed=True))
+    return audit.audit_store(store)
+
+
 def _runs_and_archives(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "refresh_runs"), read_table(spark, data_dir, "archives")
 

@@ -1,5 +1,6 @@
 """What a feed store holds: its extracted databases, control totals of its tables, and its reports."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyarrow.fs import FileSystem
@@ -9,11 +10,10 @@ from pyspark.sql.types import StringType
 
 from wellspark.operators.years import union_all
 from wellspark.plans.report import annual_well_report
-from wellspark.refresh.stages import VERSION_YEAR
-from wellspark.refresh.store import FeedStore
+from wellspark.refresh.store import VERSION_YEAR, FeedStore
 from wellspark.schemas import COMPLETIONS, DATABASE_TABLES, MEASURES, PRODUCTION, struct_of
 from wellspark.sources.archives import database_name
-from wellspark.sources.blobs import Columns, decode_files
+from wellspark.sources.blobs import decode_files
 from wellspark.sources.databases import EXTRA_COLUMNS, listed_columns
 from wellspark.sources.versioned import no_rows
 
@@ -41,14 +41,14 @@ def save_current_databases(store: FeedStore, feed_id: int, folder: str) -> dict[
     The executors write them, so ``folder`` must be an absolute path or a URI that all of them can reach.
     """
 
-    def save(report_year: int, content: bytes) -> Columns:
+    def save(report_year: int, content: bytes) -> Iterator[tuple]:
         # A name of its own for each attempt, so that the leftovers of a lost task are never returned.
         name = f"{report_year}-{uuid4().hex}.mdb"
         system, base = FileSystem.from_uri(folder)
         system.create_dir(base)
         with system.open_output_stream(f"{base}/{name}") as file:
             file.write(content)
-        return [[f"{folder}/{name}"]]
+        yield (f"{folder}/{name}",)
 
     databases = (
         store.extract.read_current("members")
@@ -78,9 +78,9 @@ def _table_totals(store: FeedStore, table: str) -> DataFrame:
         F.expr(f"CAST(map({summed}) AS map<string, double>) AS summed"),
     )
     extras = (
-        rows.select(*VERSION_YEAR, F.explode(F.map_keys(EXTRA_COLUMNS)).alias("column_name"))
+        rows.select(*VERSION_YEAR, F.explode(EXTRA_COLUMNS).alias("column_name", "value"))
         .groupBy(*VERSION_YEAR, "column_name")
-        .count()
+        .agg(F.count("value").alias("count"))
     )
     column = F.col("column_name")
     return (

@@ -5,10 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellspark.operators.joins import skew_safe
 from wellspark.options import DEFAULT_NAMING, ArchiveNaming
-from wellspark.refresh.runs import ARCHIVE_KEY, inspect_requested, last_per_feed, sound_runs
+from wellspark.refresh.runs import ARCHIVE_KEY, decode_databases, inspect_requested, last_per_feed, sound_runs
 from wellspark.schemas import DATABASE_TABLES, REQUIRED_COLUMNS
-from wellspark.sources.archives import read_archived_rows
 from wellspark.sources.databases import DRIFT, MISSING_REQUIRED, lacking_columns
 from wellspark.workspace import materialize
 
@@ -27,9 +27,9 @@ def database_schema_drift(
 ) -> DataFrame:
     """One row for each missing or unexpected column of each distinct database, or one if it is unreadable."""
     unreadable = F.array(F.struct(F.lit(None), F.lit(None), F.lit(UNREADABLE))).cast(DRIFT)
+    files = materialize(inspect_requested(runs, archives, naming).dropna(subset="db_sha256"), "inspected-archives")
     return (
-        inspect_requested(runs, archives, naming, open_databases=True)
-        .where(F.col("db_sha256").isNotNull())
+        files.join(skew_safe(decode_databases(files, archives).drift()), "db_sha256")
         .select("feed_id", "report_year", "db_sha256", F.inline(F.coalesce("drift", unreadable)))
         .distinct()
     )
@@ -44,14 +44,12 @@ def stack_latest_years(
     """
     missing = lacking_columns(F.col("drift"), table, REQUIRED_COLUMNS[table])
     reason = F.when(missing.isNull(), UNREADABLE).when(F.size(missing) > 0, MISSING_REQUIRED)
-    years = (
-        last_per_feed(sound_runs(runs, archives, naming, open_databases=True))
-        .select("feed_id", "run_id", F.inline("files"))
-        .select("feed_id", "report_year", *ARCHIVE_KEY, reason.alias("reason"), missing.alias("missing_columns"))
-    )
-    years = materialize(years, "checked-years")
-    usable = years.where(F.isnull("reason")).join(archives, ARCHIVE_KEY)
-    rows = read_archived_rows(usable.select("feed_id", "report_year", "file_name", "content"), table)
+    files = last_per_feed(sound_runs(runs, archives, naming)).select("feed_id", "run_id", F.inline("files"))
+    files = materialize(files.select("feed_id", "report_year", *ARCHIVE_KEY, "db_sha256"), "latest-archives")
+    databases = decode_databases(files, archives)
+    years = files.join(skew_safe(databases.drift()), "db_sha256")
+    years = materialize(years.select(*files.columns, reason.alias("reason"), missing.alias("missing_columns")), "years")
+    rows = databases.rows(table).join(years.where(F.isnull("reason")), "db_sha256")
     return StackedYears(
         rows=rows.select("feed_id", "report_year", *DATABASE_TABLES[table]),
         rejected=years.where(F.col("reason").isNotNull()),
