@@ -5,22 +5,17 @@ import json
 import random
 from datetime import date, datetime
 from math import inf, nan
-from uuid import uuid4
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support.builders import Downloads, completion, database, filing, frame, write_rows
+from tests.support.builders import Downloads, completion, frame, write_rows
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import TEXTS
 from wellspark.operators.cleaning import MissingColumnsError
 from wellspark.options import ArchiveNaming
 from wellspark.refresh.runs import scan_yearly_archives
-from wellspark.schemas import COMPLETIONS, DATABASE_TABLES, PRODUCTION, struct_of
-from wellspark.sources import jdbc
+from wellspark.schemas import COMPLETIONS, DATABASE_TABLES, struct_of
 from wellspark.sources.archives import read_archive_folder
-from wellspark.sources.blobs import BATCH_ROWS
-from wellspark.sources.databases import read_database_rows
 from wellspark.sources.report_csv import read_yearly_csv, write_yearly_csv
 from wellspark.sources.tables import scan_yearly_parquet
 
@@ -72,31 +67,6 @@ def test_yearly_parquet_is_read_through_its_manifest(spark, tmp_path):
         scan(2020)
 
 
-def test_tables_are_imported_from_one_database_per_year(spark, tmp_path):
-    rows = [
-        filing(n, year, name=text, operator_num=n or None, oil_prod=(None, 0.0, 1.5)[n % 3])
-        for year in (2022, 2023)
-        for n, text in enumerate(TEXTS * 2)
-    ]
-    sources = {"production": frame(spark, rows + rows[:3], PRODUCTION), "completions": frame(spark, [], COMPLETIONS)}
-    tables = {
-        "production": jdbc.DatabaseTable("Annual Production", split_by="operator_num", rows_per_task=10),
-        "completions": jdbc.DatabaseTable("Well Completions", split_by="first_prod_date"),
-    }
-    # Embedded databases that only this process sees.
-    urls = {year: f"jdbc:derby:memory:{uuid4().hex};create=true" for year in (2022, 2023)}
-    for year, url in urls.items():
-        for key, source in sources.items():
-            of_year = source.where(F.col("report_year") == year).drop("report_year")
-            of_year.withColumnRenamed("prod_days", "Prod_days").write.jdbc(url, f'"{tables[key].name}"')
-
-    stored = jdbc.import_database_tables(spark, urls, tables, str(tmp_path))
-    for key, source in sources.items():
-        assert stored[key].read().dtypes == source.dtypes
-        assert_same_rows(stored[key].read(), source)
-    assert jdbc.read_database_table(spark, urls, tables["production"]).rdd.getNumPartitions() == 6
-
-
 def test_archives_are_found_in_folders_under_custom_names(spark, tmp_path):
     for name in ("run_id=1/wells 2022 100%.zip", "run_id=1/old.zip", "run_id=2/wells 2023 100%.zip"):
         (tmp_path / name).parent.mkdir(exist_ok=True)
@@ -106,11 +76,3 @@ def test_archives_are_found_in_folders_under_custom_names(spark, tmp_path):
     naming = ArchiveNaming("wells YYYY 100%.zip", {2001: "old.zip"})
     found = scan_yearly_archives(downloads.frames(spark)[0], read_archive_folder(spark, str(tmp_path)), naming)
     assert_same_rows(found.select("report_year", "size_bytes"), [(2001, 3), (2022, 3), (2023, None)])
-
-
-def test_a_database_larger_than_a_batch_is_read_whole(spark):
-    sizes = {1: 2, 2: 2 * BATCH_ROWS + 1, 3: 0, 4: 3}
-    files = [(key, database([filing(operator_num=n) for n in range(size)])) for key, size in sizes.items()]
-    rows = read_database_rows(spark.createDataFrame(files, "key int, content binary").coalesce(1), "production")
-    counted = rows.groupBy("key").agg(F.count("*"), F.count_distinct("operator_num"))
-    assert_same_rows(counted, [(key, size, size) for key, size in sizes.items() if size])

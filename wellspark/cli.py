@@ -1,4 +1,4 @@
-"""The command line: refresh a store from yearly archives, or write the report from Parquet tables."""
+"""The command line: refresh a store from yearly archives or SQL databases, or write the report from Parquet tables."""
 
 import argparse
 import json
@@ -6,15 +6,18 @@ import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from wellspark.options import ArchiveNaming, ReportOptions
+from wellspark.plans.report import report_folder
 from wellspark.queries.report import annual_well_report
+from wellspark.refresh.connections import DatabaseStore, ImportSettings, refresh_from_databases, refresh_from_extracted
 from wellspark.refresh.gates import FAILED
 from wellspark.refresh.job import RefreshSettings, RunAbortedError, refresh_feed
-from wellspark.refresh.store import EXPORT, STAGES, FeedStore
+from wellspark.refresh.store import EXPORT, EXTRACT, STAGES, FeedStore
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -33,18 +36,38 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wellspark").setLevel(logging.INFO)
     spark = SparkSession.builder.getOrCreate()
-    if args.command == "report":
-        annual_well_report(spark, args.data_dir, args.output_dir, options)
-        return 0
-    settings = RefreshSettings(options, naming, last_stage=args.last_stage, folder_per_feed=True)
-    store = FeedStore(spark, args.store_dir)
     try:
-        outcomes = refresh_feed(args.source, store, args.feed_id, settings, args.download)
+        result = args.run(spark, args, options, naming)
     except RunAbortedError as error:
         print(error, file=sys.stderr)
         return 1
-    print(json.dumps({**outcomes, "reports": store.export.current_folder("reports", args.feed_id)}))
-    return int(FAILED in outcomes.values())
+    print(json.dumps(result))
+    return int(FAILED in result.values())
+
+
+def _report(spark: SparkSession, args: argparse.Namespace, options: ReportOptions, _: ArchiveNaming) -> dict:
+    annual_well_report(spark, args.data_dir, args.output_dir, options)
+    return {"reports": report_folder(spark, args.output_dir).folders()}
+
+
+def _import(spark: SparkSession, args: argparse.Namespace, options: ReportOptions, _: ArchiveNaming) -> dict:
+    urls = {year: args.jdbc_url.replace("YYYY", str(year)) for year in options.years}
+    store = DatabaseStore(spark, args.store_dir)
+    return {**refresh_from_databases(urls, store, ImportSettings(report=options)), "reports": store.reports.folders()}
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace, options: ReportOptions, naming: ArchiveNaming) -> dict:
+    last_stage = EXTRACT if args.jdbc_url else args.last_stage
+    feeds = FeedStore(spark, args.store_dir)
+    settings = RefreshSettings(options, naming, last_stage=last_stage, folder_per_feed=True)
+    outcomes = refresh_feed(args.source, feeds, args.feed_id, settings, args.download)
+    if not args.jdbc_url:
+        return {**outcomes, "reports": feeds.export.current_folder("reports", args.feed_id)}
+    root = f"{args.store_dir}/imported/feed_id={args.feed_id}"
+    store, url_of = DatabaseStore(spark, root), partial(args.jdbc_url.replace, "FILE")
+    importing = ImportSettings(report=options)
+    outcomes |= refresh_from_extracted(feeds, args.feed_id, f"{root}/files", url_of, store, importing)
+    return {**outcomes, "reports": store.reports.folders()}
 
 
 def load_config(path: Path | None) -> tuple[ReportOptions, ArchiveNaming]:
@@ -68,12 +91,21 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", parents=[shared], help="write the annual well report as CSV")
     report.add_argument("data_dir", help="the folder with production.parquet and completions.parquet")
-    report.add_argument("output_dir", help="a new folder for the report")
+    report.add_argument("output_dir", help="the folder that keeps all versions of the report")
+    report.set_defaults(run=_report)
+
+    importer = commands.add_parser("import", parents=[shared], help="rebuild whatever SQL databases have outdated")
+    importer.add_argument("jdbc_url", help="the URL of each year's database, with YYYY for the year")
+    importer.add_argument("store_dir", help="the folder that keeps all versions")
+    importer.set_defaults(run=_import)
 
     refresh = commands.add_parser("refresh", parents=[shared], help="rebuild whatever the archives have outdated")
     refresh.add_argument("source", help="the folder with the yearly archives or, with --download, their base URL")
     refresh.add_argument("store_dir", help="the folder that keeps all versions")
     refresh.add_argument("--download", action="store_true", help="fetch the archives first")
     refresh.add_argument("--feed-id", type=int, default=1, help="the feed, if the store holds several")
-    refresh.add_argument("--last-stage", choices=STAGES, default=EXPORT, help="stop after this stage")
+    route = refresh.add_mutually_exclusive_group()
+    route.add_argument("--last-stage", choices=STAGES, default=EXPORT, help="stop after this stage")
+    route.add_argument("--jdbc-url", help="open the extracted databases under this URL, with FILE for their path")
+    refresh.set_defaults(run=_refresh)
     return parser
