@@ -61,7 +61,9 @@ NAMED_LIKE_THEIR_DEFINITION = (
     wells.operator_transfers,
     wells.operator_succession,
     wells.facility_identity,
+    wells.operator_output_bridge,
     models.decline_curve_fit,
+    models.well_survival_curve,
 )
 JOBS = {
     **{job.__name__: job for job in NAMED_LIKE_THEIR_DEFINITION},

@@ -13,7 +13,7 @@ STATE_CODE = "05"
 COUNTY_WIDTH, SEQUENCE_WIDTH, SIDETRACK_WIDTH = 3, 5, 2
 
 MCF_PER_BARREL = 6
-PRODUCING_STATUS = "PR"
+PRODUCING_STATUS, PLUGGED_STATUS = "PR", "PA"
 PLACEHOLDER_DATE = date(1900, 1, 1)
 
 # Well types. Those in the table apply up to and including a gas-oil ratio in thousand cubic feet per barrel.

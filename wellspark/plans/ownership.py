@@ -1,6 +1,6 @@
 """Who operates the wells: operators' names, sales of wells, and successions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wellspark.functions.text import canonical_label
@@ -8,9 +8,12 @@ from wellspark.functions.wells import gas_equivalent
 from wellspark.operators.cleaning import identified_wells
 from wellspark.operators.graph import chain_ends
 from wellspark.operators.joins import skew_safe
+from wellspark.operators.years import report_years
 from wellspark.plans.history import well_timeline
 from wellspark.workspace import materialize
 
+BRIDGE_PARTS = ("kept_before", "divested", "stopped", "kept", "acquired", "resumed", "new")
+
 
 def operator_directory(rates: DataFrame) -> DataFrame:
     """One row per operator number, under the name that it used most in the last year that it gave one."""
@@ -64,6 +67,52 @@ def operator_succession(rates: DataFrame) -> DataFrame:
     return lineage.join(ends.toDF("operator_num", "final_operator", "hops"), "operator_num")
 
 
+def operator_output_bridge(rates: DataFrame) -> DataFrame:
+    """Each operator's output in a year and in the year before, split by what became of the wells.
+
+    Last year's total is ``kept_before_boe``, ``divested_boe`` (others hold the well now) and ``stopped_boe``. This
+    year's is ``kept_boe``, ``acquired_boe`` (others held the well last year), ``resumed_boe`` (someone did before
+    that) and ``new_boe``. An operator holds a well in each year in which it files for it, and several can. Only
+    years that follow another year with filings are bridged.
+    """
+    holdings = (
+        rates.dropna(subset=["api_num", "operator_num"])
+        .groupBy("api_num", "operator_num", F.col("report_year").cast("long").alias("report_year"))
+        .agg(F.sum("boe_prod").alias("boe"))
+    )
+    holdings = materialize(holdings, "holdings")
+    year = F.col("report_year")
+
+    def held_in(offset: int, timeline: WindowSpec) -> Column:
+        return F.lead(year, offset).over(timeline) == year + offset
+
+    wells = (
+        holdings.select("api_num", "report_year")
+        .distinct()
+        .withColumns(
+            {
+                "held_before": held_in(-1, well_timeline()),
+                "held_after": held_in(1, well_timeline()),
+                "is_new": F.lag(year).over(well_timeline()).isNull(),
+            }
+        )
+    )
+    own = Window.partitionBy("api_num", "operator_num").orderBy(year)
+    origin = F.when(F.col("kept_before"), "kept").when(F.col("held_before"), "acquired").when(F.col("is_new"), "new")
+    fate = F.when(F.col("kept_after"), "kept_before").when(F.col("held_after"), "divested").otherwise("stopped")
+    # A holding's output is this year's in its own year's bridge, and last year's in the next.
+    sides = F.stack(F.lit(2), year, origin.otherwise("resumed"), year + 1, fate).alias("bridged_year", "part")
+    years = report_years(holdings)
+    return (
+        holdings.withColumns({"kept_before": held_in(-1, own), "kept_after": held_in(1, own)})
+        .join(wells, ["api_num", "report_year"])
+        .select("operator_num", "boe", sides)
+        .where(F.col("bridged_year").isin([later for later in years if later - 1 in years]))
+        .groupBy(F.col("bridged_year").cast("int").alias("report_year"), "operator_num")
+        .agg(*(F.expr(f"sum(if(part = '{part}', boe, 0)) AS {part}_boe") for part in BRIDGE_PARTS))
+    )
+
+
 def _tenures(rates: DataFrame) -> DataFrame:
     """Each well's main operator per year, the one with the most output, beside that of the year filed before."""
     main_operators = (

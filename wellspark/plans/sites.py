@@ -7,6 +7,7 @@ from wellspark.functions.geo import is_located
 from wellspark.operators.cleaning import identified_wells
 from wellspark.operators.graph import connected_components
 from wellspark.operators.joins import skew_safe
+from wellspark.operators.nearest import nearest_in_other_group
 from wellspark.operators.proximity import with_proximity_cluster
 from wellspark.operators.years import union_all
 from wellspark.plans.directory import well_directory
@@ -41,11 +42,23 @@ def facility_identity(completions: DataFrame) -> DataFrame:
 
 def well_pad_clusters(completions: DataFrame, metres: float = 50) -> DataFrame:
     """The pad of each well: the wells linked to it by steps of at most ``metres``. Null if it is unlocated."""
+    unlocated, members = _cluster_wells(completions, metres)
+    pads = members.groupBy("cluster").agg(F.min("api_num").alias("pad_id"), F.count("*").alias("pad_wells"))
+    on_pads = members.join(skew_safe(pads), "cluster").select("api_num", "pad_id", "pad_wells")
+    return union_all([on_pads, unlocated])
+
+
+def nearest_offset_well(completions: DataFrame, pad_metres: float = 50) -> DataFrame:
+    """Each well's nearest well on another pad, however far, and its distance. Null if unlocated or there is none."""
+    unlocated, members = _cluster_wells(completions, pad_metres)
+    nearest = nearest_in_other_group(members.withColumnsRenamed({"api_num": "id", "cluster": "group"}))
+    return union_all([nearest.toDF("api_num", "offset_api_num", "distance_m"), unlocated])
+
+
+def _cluster_wells(completions: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]:
+    """The keys of the unlocated wells, and the other wells with their location and ``cluster``."""
     wells = well_directory(completions, ["lat", "long"]).select("api_num", "lat", "long")
     wells = materialize(wells, "well-locations")
     located = is_located(F.col("lat"), F.col("long"))
-    members = with_proximity_cluster(wells.where(located), metres).select("api_num", "cluster")
-    members = materialize(members, "pad-members")
-    pads = members.groupBy("cluster").agg(F.min("api_num").alias("pad_id"), F.count("*").alias("pad_wells"))
-    on_pads = members.join(skew_safe(pads), "cluster").drop("cluster")
-    return union_all([on_pads, wells.where(~located).select("api_num")])
+    members = materialize(with_proximity_cluster(wells.where(located), metres), "pad-members")
+    return wells.where(~located).select("api_num"), members

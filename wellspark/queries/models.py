@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark.models import decline, gravity, next_year, profiles
+from wellspark.models import decline, gravity, next_year, profiles, survival
 from wellspark.queries.report import production_summary
 from wellspark.sources.tables import read_table
 
@@ -30,3 +30,8 @@ def impute_oil_gravity(spark: SparkSession, data_dir: str) -> DataFrame:
 def well_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six groups of wells, learned from their oil, gas and water output."""
     return profiles.well_profile_clusters(production_summary(spark, data_dir))
+
+
+def well_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of wells that are still unplugged at each age."""
+    return survival.well_survival_curve(read_table(spark, data_dir, "completions"))

@@ -55,6 +55,11 @@ def operator_succession(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.operator_succession(formation_rates(spark, data_dir))
 
 
+def operator_output_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's change in output from year to year, by wells kept, new, resumed, bought, sold and stopped."""
+    return ownership.operator_output_bridge(formation_rates(spark, data_dir))
+
+
 def facility_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A site for each facility number that stays the same across renumberings."""
     return sites.facility_identity(read_table(spark, data_dir, "completions"))
@@ -63,3 +68,8 @@ def facility_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def well_pad_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wells grouped into pads by steps of at most 50 metres."""
     return sites.well_pad_clusters(read_table(spark, data_dir, "completions"))
+
+
+def nearest_offset_well(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well's nearest neighbour on another pad, for spacing studies and for laying emissions to one site."""
+    return sites.nearest_offset_well(read_table(spark, data_dir, "completions"))
