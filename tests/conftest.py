@@ -2,8 +2,16 @@ import os
 
 import pytest
 
+from tests.support.builders import write_rows
 from tests.support.odd_tables import write_odd_tables
 from tests.support.session import local_session
+from wellspark.schemas import COMPLETIONS, PRODUCTION, PRODUCTION_REISSUES
+
+
+def sample_dir(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
 @pytest.fixture(scope="session")
@@ -13,12 +21,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +35,24 @@ def odd_dir(tmp_path_factory, small_dir):
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder, base_dir=small_dir)
     return str(folder)
+
+
+@pytest.fixture
+def run_job(spark, tmp_path):
+    """Runs a ready-made job on tables that hold just the given rows."""
+
+    def run(job, production=(), completions=(), reissues=()):
+        write_rows(tmp_path / "production.parquet", production, PRODUCTION)
+        write_rows(tmp_path / "completions.parquet", completions, COMPLETIONS)
+        write_rows(tmp_path / "production_reissues.parquet", reissues, PRODUCTION_REISSUES)
+        return job(spark, str(tmp_path))
+
+    return run
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """A session that plans joins as it would for large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
