@@ -105,9 +105,11 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _held_earlier(docs: DataFrame, rank: str | None) -> DataFrame:
     """For each ``doc_id``, its digests that an ``earlier`` document holds too."""
-    place = F.col("doc_id")
+    # A bare id is compared in a hash aggregate, whereas a struct makes Spark sort.
+    place, holder, first_holder = F.col("doc_id"), F.col("place"), F.col("first")
     if rank is not None:
         place = F.struct(F.isnull(rank).alias("unranked"), F.col(rank).alias("rank"), place)
+        holder, first_holder = holder.doc_id, first_holder.doc_id
     ranked = docs.where(F.col("doc_id").isNotNull()).select(place.alias("place"), "text")
     hashed = with_computed(ranked, ["text"], _digests, "digests array<binary>", keep_inputs=False)
     with scratch_tables(docs.sparkSession, "text-units") as stored:
@@ -118,9 +120,9 @@ def _held_earlier(docs: DataFrame, rank: str | None) -> DataFrame:
             .where(F.col("holders") > 1)
             .drop("holders")
         )
-        later = units.join(skew_safe(shared), "digest").where(F.col("place") != F.col("first"))
-        by_document = later.groupBy(F.col("place" if rank is None else "place.doc_id").alias("doc_id"))
-        return materialize(by_document.agg(F.collect_set("digest").alias("earlier")), "repeated-units")
+        later = units.join(skew_safe(shared), "digest").where(holder != first_holder)
+        by_document = later.groupBy(holder.alias("doc_id")).agg(F.collect_set("digest").alias("earlier"))
+        return materialize(by_document, "repeated-units")
 
 
 def remove_repeated_text(docs: DataFrame, rank: str | None = None, limits: RepeatLimits = RepeatLimits()) -> DataFrame:
@@ -131,8 +133,8 @@ def remove_repeated_text(docs: DataFrame, rank: str | None = None, limits: Repea
     ranked by the column ``rank``, if given, with nulls last, and then by ``doc_id``.
 
     Every row comes back, even if nothing is left of its text; null and empty texts come back unchanged. Rows
-    with the same ``doc_id`` and rank tie, and take nothing from each other. A row without ``doc_id`` has no
-    rank and loses only its own repeats.
+    with the same ``doc_id`` are one document, and take nothing from each other. A row without ``doc_id``
+    has no rank and loses only its own repeats.
 
     Only digests are grouped, and they are combined before the shuffle, so a line may be in any share of the
     documents. No list is longer than one document's units, and texts are shuffled once.
