@@ -1,8 +1,10 @@
 """What the streaming jobs share: the file source, the trigger and the state store."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -44,7 +46,9 @@ class Landing:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         session = spark.newSession()
         for key, value in settings.items() - session.conf.getAll.items():
-            session.conf.set(key, value)
+            # A session can list settings of the whole application too, which Spark refuses to set on another.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return session.readStream.schema(schema).options(**limits).parquet(self.folder)
 
