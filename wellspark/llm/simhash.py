@@ -119,10 +119,11 @@ def drop_near_duplicates(
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     fingerprinted = _fingerprinted(docs.select(identity.alias("identity"), "text"), shingle_words)
     leaders = _group_leaders(fingerprinted, "identity", max_distance, SHARD_FINGERPRINTS)
+    # With the key as text, the join reuses the window's shuffle. With a struct, Spark would shuffle the texts again.
     return (
-        docs.select(identity.alias("leader"), F.struct("*").alias("row"))
+        docs.select(identity.cast("string").alias("leader"), F.struct("*").alias("row"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("leader").orderBy("leader")))
         .where(F.col("copy") == 1)
-        .join(leaders.select("leader").distinct(), "leader", "left_semi")
+        .join(leaders.select(F.col("leader").cast("string")).distinct(), "leader")
         .select("row.*")
     )
