@@ -7,6 +7,7 @@ sure of. Their calibrated log odds are then combined into one probability.
 
 import math
 import zlib
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from wellspark.llm.batches import with_computed
 from wellspark.llm.columns import unpacked
 from wellspark.llm.logistic import Linear, fit_calibration, fit_logistic, sigmoid
-from wellspark.llm.sampling import bounded_sample, first_of_groups
+from wellspark.llm.sampling import bounded_sample
 from wellspark.workspace import scratch_tables
 
 INPUTS = ("text", "lang", "source")
@@ -36,7 +37,7 @@ class CoTraining:
     Attributes:
         max_labelled: The most labelled documents that are fitted on. If there are more, they are sampled.
         rounds: How often the views exchange pseudo-labels.
-        labels_per_round: By how many each view's offer of pseudo-labels grows per round.
+        labels_per_round: By how many each view's offer of pseudo-labels may grow per round.
         confidence: The calibrated probability from which a view offers a pseudo-label.
         penalty: The strength of L2 regularisation.
     """
@@ -118,18 +119,29 @@ def _fit(labelled: _Examples, offered: Sequence[_Examples], penalty: float) -> Q
 
 
 def _exchange(pool: DataFrame, model: QualityModel, quotas: dict[bool, int], confidence: float) -> list[_Examples]:
-    """For each view, documents that the other view is sure of: a random ``quotas[label]`` of all that there are."""
+    """For each view, documents that the other view is sure of: up to ``quotas[label]``, drawn from all there are.
+
+    A view can be sure and wrong about junk that it cannot see. So a label that both views together reject is withheld.
+    """
     sure = math.log(confidence / (1 - confidence))
 
     def offers(features: bytes) -> tuple:
         log_odds = model.view_log_odds(np.frombuffer(features, np.float16))
-        return ([(1 - view, bool(odds > 0)) for view, odds in enumerate(log_odds) if abs(odds) >= sure],)
+        good = bool(model.combination(log_odds) > 0)
+        return ([(1 - view, good) for view, odds in enumerate(log_odds) if (odds if good else -odds) >= sure],)
 
     offered = with_computed(pool, ["features"], offers, "offers array<struct<to_view: int, good: boolean>>")
     candidates = offered.select("draw", "features", F.inline("offers"))
-    drawn = first_of_groups(candidates, ["to_view", "good"], F.col("draw"), max(quotas.values()))
-    rows = drawn.where(F.col("position") <= F.when(F.col("good"), quotas[True]).otherwise(quotas[False])).collect()
-    return [_examples(sorted(row for row in rows if row.to_view == view)) for view in range(len(VIEWS))]
+    drawn = F.lit(False)
+    for view, good, count in candidates.groupBy("to_view", "good").count().collect():
+        drawn |= (F.col("to_view") == view) & (F.col("good") == good) & (F.pmod("draw", F.lit(count)) < quotas[good])
+    chosen = defaultdict(list)
+    for row in sorted(candidates.where(drawn).distinct().collect()):
+        chosen[row.to_view, row.good].append(row)
+    return [
+        _examples([row for good, quota in quotas.items() for row in chosen[view, good][:quota]])
+        for view in range(len(VIEWS))
+    ]
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> QualityModel:
