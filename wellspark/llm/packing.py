@@ -25,8 +25,8 @@ from wellspark.llm.vocabularies import read_vocabulary
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
-OPEN_SEQUENCES = 4096
-WAVES_PER_STREAM = 8
+OPEN_SEQUENCES = 2048
+WAVES_PER_STREAM = 4
 
 # How byte-level BPE tokenizers split a text. White space is matched in blocks of 1,000 characters, because the
 # regex engine's stack would overflow on a run of a million single ones.
@@ -128,12 +128,13 @@ def pack_pieces(
         raise ValueError("capacity and max_open must be positive")
     waves = max(1, math.ceil(n_documents / max_open))
     streams = math.ceil(waves / WAVES_PER_STREAM)
+    tasks = min(streams, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     draw = F.xxhash64("row.doc_id", "row.piece", "row.length")
     wave = F.pmod(draw, F.lit(waves))
     queued = (
         pieces.select(F.struct("*").alias("row"))
         .withColumn("stream", (wave % streams).cast("int"))
-        .repartitionById(streams, "stream")
+        .repartitionById(tasks, "stream")
         .sortWithinPartitions("stream", wave, F.desc("row.length"), draw)
         .select("row", "stream", "row.length")
     )
