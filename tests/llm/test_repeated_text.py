@@ -47,6 +47,41 @@ def test_a_paragraph_is_found_inside_a_line_and_when_wrapped_anew(spark):
     ]
 
 
+def unpunctuated(rng, n_words):
+    return [f"w{rng.getrandbits(40):x}" for _ in range(n_words)]
+
+
+def test_every_passage_of_over_fifty_words_is_cut_wherever_it_lies(spark):
+    rng, texts, passages = random.Random(3), [], []
+    for _ in range(150):
+        passages.append(unpunctuated(rng, rng.choice([51, 51, 52, 80, 300])))
+        for _ in range(2):
+            words = [*unpunctuated(rng, rng.randrange(60)), *passages[-1], *unpunctuated(rng, rng.randrange(60))]
+            texts.append("".join(word + rng.choice(" " * 40 + "\n\t") for word in words))
+    after = texts_after(documents(spark, texts))
+    assert after[::2] == texts[::2]
+    for passage, original, left in zip(passages, texts[1::2], after[1::2]):
+        gone = set(original.split()) - set(left.split())
+        assert set(passage[25:-25]) <= gone <= set(passage) and len(gone) > 25
+        assert left.split() == [word for word in original.split() if word not in gone]
+
+
+def test_a_passage_is_cut_at_its_original_offsets_when_normalising_splits_words(spark):
+    passage = unpunctuated(random.Random(4), 120)
+    later = "a¨b ﬁ¨x 😀 Straße " + "  ".join(passage).replace("w", "ｗ") + " own end"
+    row = remove_repeated_text(documents(spark, [" ".join(passage), later])).where("doc_id = 1").first()
+    ((start, end),) = row.removed
+    assert row.text == later[:start] + later[end:]
+    assert set(passage[25:-25]) <= set(later[start:end].replace("ｗ", "w").split()) <= set(passage)
+
+
+def test_a_shared_phrase_shorter_than_an_excerpt_stays(spark):
+    rng = random.Random(6)
+    phrase = unpunctuated(rng, 25)
+    texts = [" ".join([*unpunctuated(rng, 40), *phrase, *unpunctuated(rng, 40)]) for _ in range(50)]
+    assert texts_after(documents(spark, texts)) == texts
+
+
 def test_familiar_words_in_a_new_order_are_no_repeat(spark):
     words = prose(4, 60, words_per_line=60).replace(".", "").title().split()
     texts = [" ".join(words), " ".join(reversed(words))]

@@ -3,7 +3,9 @@
 Texts are split into units, and each unit is normalised and hashed. Digests are grouped over the whole corpus; the
 earliest occurrence stays and the others are cut out. Every line is a unit. A paragraph that was pasted into the
 middle of a line, or wrapped differently, has no line of its own, so sentences are units too and a long unbroken
-run of repeated ones counts as a repeated paragraph.
+run of repeated ones counts as a repeated paragraph. One that starts and ends inside sentences, or has no
+punctuation, may hold no whole sentence either. For it there are excerpts: units of a fixed number of words, which
+begin where the words themselves decide, and so at the same places in every copy.
 """
 
 import re
@@ -13,9 +15,11 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from wellspark.llm.batches import with_computed
 from wellspark.llm.columns import WORD, unpacked
@@ -26,6 +30,7 @@ from wellspark.workspace import materialize, scratch_tables
 DIGEST_BYTES = 12
 
 LINE = re.compile(r"[^\n]+\n?")
+SPACED_WORD = re.compile(r"\S+ *")
 CAPITAL = "[A-ZÀ-ÖØ-ÞΑ-ΩА-Я]"
 # Sentences part at a space that follows a closing mark or comes before a capitalised word.
 SENTENCE_GAP = re.compile(rf" (?:(?<=[.!?] )(?=\S)|(?={CAPITAL}(?!{CAPITAL})))")
@@ -33,16 +38,24 @@ SENTENCE_GAP = re.compile(rf" (?:(?<=[.!?] )(?=\S)|(?={CAPITAL}(?!{CAPITAL})))")
 
 @dataclass(frozen=True)
 class RepeatLimits:
-    """How long a repeat must be, in normalised characters, to be removed.
+    """How long a repeat must be, once normalised, to be removed.
 
     Attributes:
         unit_chars: Shorter lines and sentences recur by chance. They go only as part of a repeated paragraph,
             and do not count towards its length.
         paragraph_chars: The least length of a run of repeated sentences.
+        passage_words: No passage of this many words that an earlier document holds is left whole, wherever it
+            begins and ends. Excerpts are half as long, so a repeat of that length may go too.
     """
 
     unit_chars: int = 20
     paragraph_chars: int = 150
+    passage_words: int = 51
+
+    @property
+    def excerpt_words(self) -> int:
+        """The length of an excerpt."""
+        return self.passage_words // 2 + 1
 
 
 class Unit(NamedTuple):
@@ -54,9 +67,17 @@ class Unit(NamedTuple):
     digest: bytes
 
 
+def _normalised(text: str) -> str:
+    return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
+
+
+def _digest(normal: bytes) -> bytes:
+    return xxh3_128_digest(normal)[:DIGEST_BYTES]
+
+
 def _unit(text: str, start: int, end: int) -> Unit:
-    normal = " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split())
-    return Unit(start, end, len(normal), xxh3_128_digest(normal.encode())[:DIGEST_BYTES])
+    normal = _normalised(text[start:end])
+    return Unit(start, end, len(normal), _digest(normal.encode()))
 
 
 def _lines(text: str) -> Iterator[tuple[Unit, list[Unit]]]:
@@ -69,13 +90,40 @@ def _lines(text: str) -> Iterator[tuple[Unit, list[Unit]]]:
             yield line, [_unit(text, *span) for span in spans] if cuts else [line]
 
 
-def _digests(text: str | None) -> tuple:
-    return (list({unit.digest for line, sentences in _lines(text or "") for unit in (line, *sentences)}),)
+def _excerpts(text: str, limits: RepeatLimits) -> dict[int, bytes]:
+    """The digests of a text's excerpts, by the number of their first word.
+
+    Of all the excerpts that could be taken from a passage, the one with the lowest sum of word hashes is (Schleimer,
+    Wilkerson and Aiken, 2003). Overlapping passages mostly agree on it, so there is about one per sentence.
+    """
+    raw, length = text.split(), limits.excerpt_words
+    if len(raw) < limits.passage_words:
+        return {}
+    words = _normalised(text).encode().split(b" ")
+    if len(words) != len(raw):
+        # The normal form of a few characters holds a space.
+        words = [_normalised(word).encode() for word in raw]
+    running = np.fromiter(map(xxh3_64_intdigest, [b"", *words]), np.uint64).cumsum()
+    choices = sliding_window_view(running[length:] - running[:-length], limits.passage_words - length + 1)
+    starts = set((choices.argmin(axis=1) + np.arange(len(choices))).tolist())
+    return {start: _digest(b" ".join(words[start : start + length])) for start in starts}
+
+
+def _digests(text: str, limits: RepeatLimits) -> list[bytes]:
+    units = {unit.digest for line, sentences in _lines(text) for unit in (line, *sentences)}
+    return list(units.union(_excerpts(text, limits).values()))
+
+
+def _repeated_excerpts(text: str, earlier: set[bytes], limits: RepeatLimits) -> list[tuple[int, int]]:
+    starts = [start for start, digest in _excerpts(text, limits).items() if digest in earlier] if earlier else []
+    words = [word.span() for word in SPACED_WORD.finditer(text)] if starts else []
+    return [(words[start][0], words[start + limits.excerpt_words - 1][1]) for start in starts]
 
 
 def _repeated_spans(text: str, earlier: list[bytes], limits: RepeatLimits) -> list[tuple[int, int]]:
     """The disjoint spans to cut from a text, given the digests that earlier documents hold."""
-    seen, spans, judged = set(earlier), [], []
+    seen, judged = set(earlier), []
+    spans = _repeated_excerpts(text, seen, limits)
     for line, sentences in _lines(text):
         line_repeats = line.digest in seen
         if line_repeats and line.size >= limits.unit_chars:
@@ -103,7 +151,7 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _held_earlier(docs: DataFrame, rank: str | None) -> DataFrame:
+def _held_earlier(docs: DataFrame, rank: str | None, limits: RepeatLimits) -> DataFrame:
     """For each ``doc_id``, its digests that an ``earlier`` document holds too."""
     # A bare id is compared in a hash aggregate, whereas a struct makes Spark sort.
     place, holder, first_holder = F.col("doc_id"), F.col("place"), F.col("first")
@@ -111,7 +159,9 @@ def _held_earlier(docs: DataFrame, rank: str | None) -> DataFrame:
         place = F.struct(F.isnull(rank).alias("unranked"), F.col(rank).alias("rank"), place)
         holder, first_holder = holder.doc_id, first_holder.doc_id
     ranked = docs.where(F.col("doc_id").isNotNull()).select(place.alias("place"), "text")
-    hashed = with_computed(ranked, ["text"], _digests, "digests array<binary>", keep_inputs=False)
+    hashed = with_computed(
+        ranked, ["text"], lambda text: (_digests(text or "", limits),), "digests array<binary>", keep_inputs=False
+    )
     with scratch_tables(docs.sparkSession, "text-units") as stored:
         units = stored(hashed.select("place", F.explode("digests").alias("digest")))
         shared = (
@@ -132,6 +182,9 @@ def remove_repeated_text(docs: DataFrame, rank: str | None = None, limits: Repea
     ``removed_chars``. Case, white space and Unicode compatibility forms do not tell units apart. Documents are
     ranked by the column ``rank``, if given, with nulls last, and then by ``doc_id``.
 
+    A passage of over 50 words that an earlier document holds is always cut. Where it begins or ends inside a
+    sentence, up to 25 of its words may stay at that end.
+
     Every row comes back, even if nothing is left of its text; null and empty texts come back unchanged. Rows
     with the same ``doc_id`` are one document, and take nothing from each other. A row without ``doc_id``
     has no rank and loses only its own repeats.
@@ -152,7 +205,7 @@ def remove_repeated_text(docs: DataFrame, rank: str | None = None, limits: Repea
     spread = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     rows = docs.select(F.struct("*").alias("row"), spread.alias("doc_id"))
     earlier = F.when(F.col("row.doc_id").isNotNull(), F.col("earlier"))
-    marked = unpacked(rows.join(_held_earlier(docs, rank), "doc_id", "left"), {"removed": earlier})
+    marked = unpacked(rows.join(_held_earlier(docs, rank, limits), "doc_id", "left"), {"removed": earlier})
     schema = "text string, removed array<struct<start: int, end: int>>, removed_chars long"
     return with_computed(marked, ["text", "removed"], cut, schema)
 
