@@ -1,6 +1,6 @@
 """Stored tables: what a change rewrites, what it leaves alone, and what readers see meanwhile."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,7 +17,7 @@ from wellspark.plans.directory import directory_table, upsert_snapshots, well_di
 from wellspark.plans.report import production_summary, refresh_report
 from wellspark.schemas import COMPLETIONS, PRODUCTION, PRODUCTION_REISSUES
 from wellspark.sources.tables import read_table
-from wellspark.sources.versioned import CSV, KeyedTable, ManifestLog, YearlyTable
+from wellspark.sources.versioned import CSV, PARQUET, KeyedTable, ManifestLog, YearlyTable
 from wellspark.workspace import materialize, new_folder, scratch_tables, shared_folder, work_folder
 
 
@@ -100,6 +100,29 @@ def test_reissues_apply_once_and_older_ones_never(spark, tmp_path):
     assert_same_rows(summaries.read().select("report_year", "oil_prod"), [(2022, 0.0), (2023, 6.0)])
 
 
+@pytest.mark.parametrize("file_format", [PARQUET, CSV])
+def test_a_long_history_of_issues_takes_a_few_jobs(spark, tmp_path, file_format):
+    # The first hour of these does not exist in the session's time zone.
+    moments = [datetime(2025, 3, 9, 2) + n * timedelta(minutes=5, microseconds=500) for n in range(40)]
+    rows = [filing(1, 2022 + n % 2, oil_prod=float(n), issued_at=moment) for n, moment in enumerate(moments)]
+    rows.append(filing(1, 2024, oil_prod=99.0, issued_at=moments[-1]))
+    summaries = YearlyTable(spark, str(tmp_path), file_format)
+    summaries.replace_years(production_summary(frame(spark, [filing(1, 2023, oil_prod=-1.0)], PRODUCTION)))
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    published = reissues.publish_each_issue(summaries, frame(spark, rows[::-1], PRODUCTION_REISSUES))
+    totals = reissues.history_totals(summaries).select("version_no", "report_year", "issued_at", "oil_prod").collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    expected = [(1, 2023, None, -1.0), (2, 2023, None, -1.0), (41, 2024, moments[-1], 99.0)]
+    for n, moment in enumerate(moments):
+        expected += [(version, 2022 + n % 2, moment, float(n)) for version in (n + 2, n + 3) if version <= 41]
+    assert published == list(range(2, 42))
+    assert_same_rows(totals, expected)
+    assert_same_rows(summaries.read(10).select("report_year", "oil_prod"), [(2022, 8.0), (2023, 7.0)])
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path))) < 20
+
+
 def test_reports_are_rebuilt_only_for_changed_input_or_options(spark, tmp_path):
     reports = YearlyTable(spark, str(tmp_path), CSV)
     production = frame(spark, [filing(1, 2020, oil_prod=1.0), filing(2, 2020, oil_prod=2.0)], PRODUCTION)

@@ -46,7 +46,7 @@ def publish_versioned(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish the well summary anew with each issue, and return yearly totals read from every version."""
     summaries = _publish_first_summary(spark, data_dir, output_dir or new_folder(spark, "summary"))
     reissues.publish_each_issue(summaries, read_table(spark, data_dir, "production_reissues"))
-    return union_all(reissues.version_totals(summaries, version) for version in summaries.log.versions())
+    return reissues.history_totals(summaries)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -33,9 +33,12 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 @dataclass(frozen=True)
 class FileFormat:
-    """How to write rows into subfolders of a new path, how to read them again, and how to show that there are none."""
+    """How to write rows into subfolders of a path, how to read them again, and how to show that there are none.
 
-    write: Callable[[DataFrame, str, Sequence[str]], None]
+    ``write`` takes the rows, the path and the columns that name the subfolders. Without ``append`` the path must be new.
+    """
+
+    write: Callable[..., None]
     reader: Callable[[SparkSession], DataFrameReader]
     write_empty: Callable[[Folder, Sequence[str]], None]
 
@@ -47,8 +50,12 @@ class FileFormat:
         return self.reader(spark).schema(schema).load(folders, basePath=base).to(schema)
 
 
+def _write_parquet(rows: DataFrame, path: str, folders: Sequence[str], append: bool = False) -> None:
+    rows.write.partitionBy(*folders).parquet(path, "append" if append else None)
+
+
 PARQUET = FileFormat(
-    write=lambda rows, path, folders: rows.write.partitionBy(*folders).parquet(path),
+    write=_write_parquet,
     reader=lambda spark: spark.read.format("parquet"),
     write_empty=lambda folder, columns: folder.create_text("_SUCCESS", ""),
 )
@@ -73,6 +80,7 @@ class ManifestLog:
     """The numbered manifests of one table."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
         self._root = root
         self._folder = Folder(spark, f"{root}/manifests")
         self._last_seen = 0
@@ -97,6 +105,10 @@ class ManifestLog:
             raise LookupError(f"{self._root} has no version {version or 'yet'}")
         return json.loads(self._folder.read_text(_file_name(version)))
 
+    def read(self, schema: str) -> DataFrame:
+        """One row per published manifest, with the fields that ``schema`` names."""
+        return self._spark.read.json(f"{self._root}/manifests", schema, mode="FAILFAST")
+
     def publish(self, previous: Manifest, **content: Any) -> int:
         """Publish the successor of ``previous``. Fails if another writer has already done so."""
         version = previous.get("version", 0) + 1
@@ -137,14 +149,30 @@ class YearlyTable:
         """
         folder = new_write_folder()
         self._format.write(rows, f"{self._data}/{folder}", ["report_year"])
-        names = Folder(self._spark, f"{self._data}/{folder}").names()
-        written = {int(name.removeprefix("report_year=")) for name in names if name.startswith("report_year=")}
+        written = self._years_in(folder)
         paths = {year: f"{folder}/report_year={year}" for year in sorted({*written, *years})}
         columns = rows.drop("report_year").columns
         for year in paths.keys() - written:
             self._format.write_empty(Folder(self._spark, f"{self._data}/{paths[year]}"), columns)
         return Draft(paths, issued_at or {}, rows.schema)
 
+    def write_issues(self, rows: DataFrame) -> list[Draft]:
+        """Write the rows of any number of issues in one job, as a draft per ``issued_at``, the oldest first."""
+        prefix = f"{new_write_folder()}-"
+        moment = F.translate(F.col("issued_at").cast("string"), " -:", "T")
+        placed = rows.withColumn("write_id", F.concat(F.lit(prefix.removeprefix("write_id=")), moment))
+        self._format.write(placed.drop("issued_at"), self._data, ["write_id", "report_year"], append=True)
+        folders = (name for name in Folder(self._spark, self._data).names() if name.startswith(prefix))
+        drafts, schema = [], rows.drop("issued_at").schema
+        for issued_at, folder in sorted((datetime.fromisoformat(name.removeprefix(prefix)), name) for name in folders):
+            paths = {year: f"{folder}/report_year={year}" for year in sorted(self._years_in(folder))}
+            drafts.append(Draft(paths, dict.fromkeys(paths, issued_at), schema))
+        return drafts
+
+    def _years_in(self, folder: str) -> set[int]:
+        names = Folder(self._spark, f"{self._data}/{folder}").names()
+        return {int(name.removeprefix("report_year=")) for name in names if name.startswith("report_year=")}
+
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows that :meth:`write` has written."""
         return self._format.read(self._spark, self._data, draft.paths.values(), draft.schema).drop("write_id")
@@ -197,6 +225,24 @@ class YearlyTable:
         schema = StructType.fromJson(manifest["schema"])
         return self._format.read(self._spark, self._data, paths, schema).drop("write_id")
 
+    def aggregate_history(self, *aggregates: Column) -> DataFrame:
+        """One row per ``version`` and ``report_year``, with the year's ``issued_at`` and aggregates of its rows.
+
+        A folder is read once, with the current version's columns, however many versions share it.
+        """
+        schema = StructType.fromJson(self.log.get()["schema"])
+        manifests = self.log.read("version int, years array<struct<path: string, issued_at: string>>")
+        listed = manifests.select("version", F.inline("years"))
+        paths = [row.path for row in listed.select("path").distinct().collect()]
+        by_folder = (
+            self._format.read(self._spark, self._data, paths, schema)
+            .groupBy("write_id", "report_year")
+            .agg(*aggregates)
+        )
+        issued_at = F.col("issued_at").cast("timestamp_ntz")
+        is_listed = F.col("path") == F.format_string("write_id=%s/report_year=%s", "write_id", "report_year")
+        return listed.join(by_folder, is_listed).select("version", "report_year", issued_at, *by_folder.columns[2:])
+
 
 def _widened(stored: StructType, written: StructType) -> StructType:
     """The stored columns followed by new ones. A change of type would make the kept years unreadable."""
