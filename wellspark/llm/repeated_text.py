@@ -10,13 +10,12 @@ begin where the words themselves decide, and so at the same places in every copy
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -28,6 +27,9 @@ from wellspark.workspace import materialize, scratch_tables
 
 # With 96 bits, the chance of any collision among the 10^12 units of 100 TB is about one in 100,000.
 DIGEST_BYTES = 12
+# An excerpt's digest is longer, which shows at a glance whether a document has any to look for.
+EXCERPT_DIGEST_BYTES = 13
+BYTE_HASHES = np.array([xxh3_64_intdigest(bytes([byte])) for byte in range(256)], np.uint64)
 
 LINE = re.compile(r"[^\n]+\n?")
 SPACED_WORD = re.compile(r"\S+ *")
@@ -59,72 +61,86 @@ class RepeatLimits:
 
 
 class Unit(NamedTuple):
-    """A line or sentence: its code point offsets in the original text, and its normalised size and digest."""
+    """A line or sentence: its code point offsets in the original text, and its normal form with size and digest."""
 
     start: int
     end: int
+    normal: bytes
     size: int
     digest: bytes
 
 
 def _normalised(text: str) -> str:
-    return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
+    folded = unicodedata.normalize("NFKC", text).casefold().strip()
+    # The space is the only printable white space, so most sentences need not be taken apart.
+    return folded if folded.isprintable() and "  " not in folded else " ".join(folded.split())
 
 
-def _digest(normal: bytes) -> bytes:
-    return xxh3_128_digest(normal)[:DIGEST_BYTES]
-
-
-def _unit(text: str, start: int, end: int) -> Unit:
-    normal = _normalised(text[start:end])
-    return Unit(start, end, len(normal), _digest(normal.encode()))
+def _unit(start: int, end: int, normal: str) -> Unit:
+    encoded = normal.encode()
+    return Unit(start, end, encoded, len(normal), xxh3_128_digest(encoded)[:DIGEST_BYTES])
 
 
 def _lines(text: str) -> Iterator[tuple[Unit, list[Unit]]]:
     """Each line that is not blank, with its line break, and the sentences that make it up."""
     for match in LINE.finditer(text):
-        line = _unit(text, *match.span())
-        if line.size:
-            cuts = [gap.end() for gap in SENTENCE_GAP.finditer(text, line.start, line.end)]
-            spans = zip([line.start, *cuts], [*cuts, line.end])
-            yield line, [_unit(text, *span) for span in spans] if cuts else [line]
+        start, end = match.span()
+        cuts = [start, *(gap.end() for gap in SENTENCE_GAP.finditer(text, start, end)), end]
+        normals = [_normalised(text[left:right]) for left, right in pairwise(cuts)]
+        if whole := " ".join(filter(None, normals)):
+            line = _unit(start, end, whole)
+            yield line, list(map(_unit, cuts, cuts[1:], normals)) if len(normals) > 1 else [line]
 
 
-def _excerpts(text: str, limits: RepeatLimits) -> dict[int, bytes]:
-    """The digests of a text's excerpts, by the number of their first word.
+def _excerpts(lines: Iterable[Unit], limits: RepeatLimits) -> dict[int, bytes]:
+    """The digests of a text's excerpts, by the number of their first normalised word.
 
-    Of all the excerpts that could be taken from a passage, the one with the lowest sum of word hashes is (Schleimer,
+    Of all the excerpts that could be taken from a passage, the one with the lowest sum of byte hashes is (Schleimer,
     Wilkerson and Aiken, 2003). Overlapping passages mostly agree on it, so there is about one per sentence.
     """
-    raw, length = text.split(), limits.excerpt_words
-    if len(raw) < limits.passage_words:
+    normal, length = b" ".join([b"", *(line.normal for line in lines), b""]), limits.excerpt_words
+    codes = np.frombuffer(normal, np.uint8)
+    spaces = np.flatnonzero(codes == ord(" "))
+    if len(spaces) <= limits.passage_words:
         return {}
-    words = _normalised(text).encode().split(b" ")
-    if len(words) != len(raw):
-        # The normal form of a few characters holds a space.
-        words = [_normalised(word).encode() for word in raw]
-    running = np.fromiter(map(xxh3_64_intdigest, [b"", *words]), np.uint64).cumsum()
-    choices = sliding_window_view(running[length:] - running[:-length], limits.passage_words - length + 1)
-    starts = set((choices.argmin(axis=1) + np.arange(len(choices))).tolist())
-    return {start: _digest(b" ".join(words[start : start + length])) for start in starts}
+    running = BYTE_HASHES.take(codes).cumsum().take(spaces)
+    firsts = _window_minima(running[length:] - running[:-length], limits.passage_words - length + 1)
+    bounds = zip(firsts.tolist(), spaces[firsts].tolist(), spaces[firsts + length].tolist())
+    return {first: xxh3_128_digest(normal[start:end])[:EXCERPT_DIGEST_BYTES] for first, start, end in bounds}
+
+
+def _window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The places whose hash, by its low half, is the least among some ``width`` in a row; of equal ones the first."""
+    least, covered = hashes << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while step := min(covered, width - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least[np.append(True, least[1:] != least[:-1])].astype(np.uint32)
 
 
 def _digests(text: str, limits: RepeatLimits) -> list[bytes]:
-    units = {unit.digest for line, sentences in _lines(text) for unit in (line, *sentences)}
-    return list(units.union(_excerpts(text, limits).values()))
+    lines = dict(_lines(text))
+    digests = {unit.digest for line, sentences in lines.items() for unit in (line, *sentences)}
+    return [*digests, *set(_excerpts(lines, limits).values())]
 
 
-def _repeated_excerpts(text: str, earlier: set[bytes], limits: RepeatLimits) -> list[tuple[int, int]]:
-    starts = [start for start, digest in _excerpts(text, limits).items() if digest in earlier] if earlier else []
-    words = [word.span() for word in SPACED_WORD.finditer(text)] if starts else []
-    return [(words[start][0], words[start + limits.excerpt_words - 1][1]) for start in starts]
+def _repeated_excerpts(
+    text: str, lines: Collection[Unit], earlier: set[bytes], limits: RepeatLimits
+) -> list[tuple[int, int]]:
+    if EXCERPT_DIGEST_BYTES not in map(len, earlier):
+        return []
+    words = list(SPACED_WORD.finditer(text))
+    if len(words) != sum(line.normal.count(b" ") + 1 for line in lines):
+        # The normal form of a few characters holds a space, which makes several words of one.
+        words = [word for word in words for _ in _normalised(word[0]).split()]
+    firsts = (first for first, digest in _excerpts(lines, limits).items() if digest in earlier)
+    return [(words[first].start(), words[first + limits.excerpt_words - 1].end()) for first in firsts]
 
 
 def _repeated_spans(text: str, earlier: list[bytes], limits: RepeatLimits) -> list[tuple[int, int]]:
     """The disjoint spans to cut from a text, given the digests that earlier documents hold."""
-    seen, judged = set(earlier), []
-    spans = _repeated_excerpts(text, seen, limits)
-    for line, sentences in _lines(text):
+    seen, lines, judged = set(earlier), dict(_lines(text)), []
+    spans = _repeated_excerpts(text, lines, seen, limits)
+    for line, sentences in lines.items():
         line_repeats = line.digest in seen
         if line_repeats and line.size >= limits.unit_chars:
             spans.append((line.start, line.end))
