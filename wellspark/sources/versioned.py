@@ -35,7 +35,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 class FileFormat:
     """How to write rows into subfolders of a path, how to read them again, and how to show that there are none.
 
-    ``write`` takes the rows, the path and the columns that name the subfolders. Without ``append`` the path must be new.
+    ``write`` takes the rows, the path and the subfolders' columns. Without ``append`` the path must be new.
     """
 
     write: Callable[..., None]
