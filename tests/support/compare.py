@@ -57,9 +57,18 @@ def assert_table(actual: DataFrame, columns: str, *rows: Sequence) -> None:
 
 def shuffled_columns(rows: DataFrame) -> set[str]:
     """The names of the columns that pass through any shuffle of a plan."""
+    return _input_columns(rows, "Exchange")
+
+
+def broadcast_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that a plan broadcasts before it has measured any of its stages."""
+    return _input_columns(rows, "BroadcastExchange")
+
+
+def _input_columns(rows: DataFrame, node: str) -> set[str]:
     with redirect_stdout(io.StringIO()) as plan:
         rows.explain("formatted")
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    inputs = re.findall(rf"\) {node}\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
