@@ -46,6 +46,15 @@ def test_a_refresh_broadcasts_only_its_lists(session, broadcast, tmp_path):
     assert_same_rows(store.export.read("reports").select("run_id", "oil_prod"), [(1, 1.0), (3, 2.0)])
 
 
+def test_a_strict_refresh_does_not_broadcast_what_is_already_published(session, broadcast, tmp_path):
+    downloads, store = Downloads(), FeedStore(session, str(tmp_path))
+    for remove_co2_wells in (True, False):
+        downloads.run(1, year_with(1), remove_co2_wells=remove_co2_wells)
+        refresh(*downloads.frames(session), store, RefreshSettings(strict=True))
+    assert not broadcast & (TABLE_COLUMNS | HISTORY_COLUMNS)
+    assert_same_rows(store.export.read("reports").select("run_id", "oil_prod"), [(1, 1.0), (2, 1.0)])
+
+
 def test_too_long_a_list_of_files_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(blobs, "MAX_BROADCAST_FILES", 1)
     files = materialize(spark.range(3).selectExpr("id", "binary(string(id)) AS content"), "files")
