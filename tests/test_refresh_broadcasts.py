@@ -2,11 +2,13 @@
 
 import pytest
 
-from tests.support.builders import Downloads, archive, completion, database, filing
+from tests.support.builders import Downloads, archive, completion, database, filing, write_rows
 from tests.support.compare import assert_same_rows, broadcast_columns
 from wellspark.operators.joins import broadcast_if_short
+from wellspark.queries import feeds
 from wellspark.refresh.job import RefreshSettings, refresh
 from wellspark.refresh.store import FeedStore
+from wellspark.schemas import ARCHIVES, REFRESH_RUNS
 from wellspark.sources import blobs
 from wellspark.workspace import materialize
 
@@ -55,6 +57,17 @@ def test_a_strict_refresh_does_not_broadcast_what_is_already_published(session,
     assert_same_rows(store.export.read("reports").select("run_id", "oil_prod"), [(1, 1.0), (2, 1.0)])
 
 
+def test_archives_become_reports_without_broadcasting_their_tables(session, broadcast, tmp_path):
+    downloads = Downloads()
+    for feed_id, oil in ((1, 1), (1, 2), (2, 3)):
+        downloads.run(feed_id, year_with(oil), remove_co2_wells=feed_id == 1)
+    write_rows(tmp_path / "refresh_runs.parquet", downloads.runs, REFRESH_RUNS)
+    write_rows(tmp_path / "archives.parquet", downloads.archives, ARCHIVES)
+    reports = feeds.archives_to_reports(session, str(tmp_path))
+    assert not (broadcast | broadcast_columns(reports)) & (TABLE_COLUMNS | HISTORY_COLUMNS)
+    assert_same_rows(reports.select("feed_id", "oil_prod"), [(1, 2.0), (2, 3.0)])
+
+
 def test_too_long_a_list_of_files_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(blobs, "MAX_BROADCAST_FILES", 1)
     files = materialize(spark.range(3).selectExpr("id", "binary(string(id)) AS content"), "files")
