@@ -1,10 +1,11 @@
 """A refresh does not broadcast its tables or histories just because their files are small."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.builders import Downloads, archive, completion, database, filing, write_rows
 from tests.support.compare import assert_same_rows, broadcast_columns
-from wellspark.operators.joins import broadcast_if_short
+from wellspark.operators.joins import broadcast_if_short, possible_matches
 from wellspark.queries import feeds
 from wellspark.refresh.job import RefreshSettings, refresh
 from wellspark.refresh.store import FeedStore
@@ -76,6 +77,45 @@ def test_too_long_a_list_of_files_is_not_broadcast(spark, monkeypatch):
     assert_same_rows(selected, [(0, b"0"), (1, b"1")])
 
 
+def test_a_list_of_a_hundred_thousand_files_stays_on_the_executors(spark):
+    files = spark.range(200_000).selectExpr("id AS run_id", "'a.zip' AS file_name", "binary(string(id)) AS content")
+    wanted = spark.range(0, 200_000, 2).selectExpr("id AS run_id", "'a.zip' AS file_name", "id + 1 AS feed_id")
+    selected = blobs.select_files(files, wanted, ["run_id", "file_name"])
+    assert broadcast_columns(selected) == set()
+    assert_same_rows(selected, [(run, "a.zip", b"%d" % run, run + 1) for run in range(0, 200_000, 2)])
+
+
+@pytest.mark.parametrize("key_type", ["long", "int"])
+def test_a_long_list_with_repeated_and_null_keys_gives_the_rows_of_a_plain_join(spark, monkeypatch, key_type):
+    monkeypatch.setattr(blobs, "MAX_BROADCAST_FILES", 1)
+    files = [(1, "a", b"x"), (1, "a", b"x"), (1, "b", b"y"), (-2, "a", b"z"), (None, "a", b"n"), (3, None, b"n")]
+    wanted = [(1, "a"), (1, "a"), (-2, "a"), (-2, "b"), (None, "a"), (3, None)]
+    selected = blobs.select_files(
+        spark.createDataFrame(files, "run_id long, file_name string, content binary"),
+        spark.createDataFrame(wanted, f"run_id {key_type}, file_name string"),
+        ["run_id", "file_name"],
+    )
+    assert_same_rows(selected, [(1, "a", b"x")] * 4 + [(-2, "a", b"z")])
+
+
+@pytest.mark.parametrize("n_listed", [0, 100_000])
+def test_the_key_filter_keeps_every_listed_row_and_few_others(spark, n_listed):
+    kept = possible_matches(spark.range(300_000), spark.range(n_listed), ["id"])
+    assert kept.where(F.col("id") < n_listed).count() == n_listed
+    assert kept.count() <= n_listed * 1.02
+
+
+def test_a_strict_refresh_builds_every_stage_from_long_lists_of_files(session, broadcast, monkeypatch, tmp_path):
+    monkeypatch.setattr(blobs, "MAX_BROADCAST_FILES", 1)
+    downloads, store = Downloads(), FeedStore(session, str(tmp_path))
+    for oil in (1, 1, 2):
+        downloads.run(1, year_with(oil))
+    refresh(*downloads.frames(session), store, RefreshSettings(strict=True))
+    assert "file_name" not in broadcast
+    assert_same_rows(store.extract.read("members").select("run_id", "report_year"), [(1, 2023), (3, 2023)])
+    assert_same_rows(store.export.read("reports").select("run_id", "oil_prod"), [(1, 1.0), (3, 2.0)])
+
+
 @pytest.mark.parametrize(("max_rows", "expected"), [(100, {"id"}), (99, set())])
 def test_the_table_beside_a_list_is_never_broadcast(spark, max_rows, expected):
     table = spark.range(1).selectExpr("id", "id + 5 AS oil_prod")
