Scan the completions once per export in refresh_reports

Symptom: refresh_reports went over all converted completions four times to export one set of reports.
Evidence: The search for hot wells took two of those scans, and the reports with and without the day filter one each. Each scan repeated the join that picks the latest snapshots: 1,410,810 rows read to use 102,551.
Fix: The search for hot keys takes one pass unless a key is large. An export with both kinds of report picks the latest snapshots once, into a working table that is never broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1407 -> 1084 s, shuffle 5.66 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.13 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 272 -> 272 MB; at 6 GB of input CPU 4491 -> 4249 s, shuffle 36.83 -> 35.24 GB, spill 0.00 -> 0.00 GB, read 31.48 -> 13.20 GB, longest task 61 -> 63 s, peak JVM execution memory of a task 944 -> 944 MB; with hot keys, at 1 GB of input CPU 1489 -> 1214 s, shuffle 6.09 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.16 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 311 -> 311 MB.

@@ -70,17 +70,25 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROW
     """The keys that have too many rows for one task, with the number of ``_pieces`` to deal them into.
 
     They are found now and come back as a constant table, so a plan that uses them does not search again, and
-    holds no lookup at all if there are none.
+    holds no lookup at all if there are none. The rows are read again for their total only if some key is large.
     """
-    total = rows.count()
-    threshold = max(total * HOT_KEY_SHARE, rows_per_task)
-    sizes = rows.where(F.lit(total > threshold)).groupBy(*keys).count()
-    hot = sizes.where(F.col("count") > threshold).select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_pieces"))
-    return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
+    size = F.col("count")
+    large = rows.groupBy(*keys).count().where(size > rows_per_task)
+    # No more keys than this can exceed their share, so every hot one is among them.
+    largest = large.orderBy(size.desc()).limit(round(1 / HOT_KEY_SHARE)).toArrow()
+    hot = rows.sparkSession.createDataFrame(largest, large.schema)
+    if largest.num_rows:
+        hot = hot.where(size > rows.count() * HOT_KEY_SHARE)
+    return hot.select(*keys, F.ceil(size / rows_per_task).alias("_pieces"))
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: Literal["left", "full"], hot_keys: DataFrame
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "full"],
+    hot_keys: DataFrame,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An outer equi-join in which one key may hold a large part of ``right``.
 
@@ -90,6 +98,7 @@ def fan_out_join(
 
     Args:
         hot_keys: From :func:`find_hot_keys`. Every left row with one of these keys must have a match.
+        may_broadcast: Whether Spark may broadcast a side that looks small; see :func:`never_broadcast`.
     """
     hot_columns = hot_keys.drop("_pieces").columns
     pieces = F.coalesce("_pieces", F.lit(1))
@@ -106,7 +115,7 @@ def fan_out_join(
     )
     # A hot key has matches, so an unmatched copy has only met an empty piece.
     return (
-        copied.join(dealt, [*keys, "_salt"], how)
+        copied.join(dealt if may_broadcast else never_broadcast(dealt), [*keys, "_salt"], how)
         .where(F.col("_pieces").isNull() | F.col("_matched"))
         .drop("_pieces", "_salt", "_matched")
     )
@@ -118,6 +127,7 @@ def join_completions(
     years: Column | None = None,
     scope: Sequence[str] = (),
     hot_wells: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Attach one completions snapshot to the well summaries of every year.
 
@@ -129,6 +139,7 @@ def join_completions(
             without production appear as well, once in each year in which they have none.
         scope: Columns of both sides that keep independent reports apart.
         hot_wells: The snapshot's hot keys, where they can be found more cheaply, as from its raw rows.
+        may_broadcast: Whether Spark may broadcast a snapshot that looks small.
     """
     if hot_wells is None:
         hot_wells = find_hot_keys(snapshot, [*scope, "api_num"])
@@ -142,8 +153,8 @@ def join_completions(
     completions = snapshot.withColumn("_well", F.col("api_num")).withColumnsRenamed(details)
     if years is None:
         matchable = completions.where(F.col("_well").isNotNull()).drop("report_year")
-        joined = fan_out_join(wells, matchable, [*scope, "_well"], "left", hot_keys)
+        joined = fan_out_join(wells, matchable, [*scope, "_well"], "left", hot_keys, may_broadcast)
     else:
         yearly = completions.withColumn("report_year", F.explode(years))
-        joined = fan_out_join(wells, yearly, [*scope, "report_year", "_well"], "full", hot_keys)
+        joined = fan_out_join(wells, yearly, [*scope, "report_year", "_well"], "full", hot_keys, may_broadcast)
     return joined.select(*summary.columns, *details.values())
