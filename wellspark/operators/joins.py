Read fewer decisions in each stage of refresh_reports_strict

Symptom: refresh_reports_strict read its whole table of decisions 16 times, though most readers want one stage of it.
Evidence: Each of those scans read all 42,254 rows. Five of them were jobs that only counted a list of files, to choose between a broadcast and a shuffle.
Fix: The decisions are stored in a folder per stage, in the order that their join already gives, so no sort is added. The lengths of the lists come from the tally that the refresh takes anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1456 -> 1471 s, shuffle 5.92 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.16 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 298 -> 298 MB; at 6 GB of input CPU 5372 -> 5276 s, shuffle 38.46 -> 36.79 GB, spill 0.02 -> 0.02 GB, read 31.66 -> 13.40 GB, longest task 77 -> 76 s, peak JVM execution memory of a task 1044 -> 1044 MB; with hot keys, at 1 GB of input CPU 1503 -> 1585 s, shuffle 6.31 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.19 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 331 -> 331 MB.

@@ -43,9 +43,14 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def broadcast_if_short(listed: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow list and prepare it for a join: it is broadcast if short, and the other side never is."""
-    return F.broadcast(listed) if listed.count() <= max_rows else never_broadcast(listed)
+def broadcast_if_short(listed: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, n_rows: int | None = None) -> DataFrame:
+    """Prepare a narrow list for a join: it is broadcast if short, and the other side never is.
+
+    Args:
+        n_rows: The list's length or an upper bound. Without it the list is counted.
+    """
+    n_rows = listed.count() if n_rows is None else n_rows
+    return F.broadcast(listed) if n_rows <= max_rows else never_broadcast(listed)
 
 
 def possible_matches(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -66,6 +66,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _stored_at(rows, new_work_folder(rows.sparkSession, purpose))
 
 
+def materialize_by(rows: DataFrame, column: str, purpose: str) -> DataFrame:
+    """A :func:`materialize` with a subfolder per value of ``column``, so that a filter on it leaves the others unread.
+
+    The column comes last in the result. Each task sorts its rows by it, unless they are in that order already.
+    """
+    path = new_work_folder(rows.sparkSession, purpose)
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A :func:`materialize` for tables that are needed only inside the ``with`` block, which then frees them."""
