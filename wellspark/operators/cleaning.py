Shuffle filings once for the summaries of refresh_restart

Symptom: refresh_restart shuffled 282 MB for about 46 MB of input.
Evidence: Each summary shuffled whole rows to drop repeats and then again by well. The first shuffle scatters a well's filings, so the second combined almost nothing: 92 and 106 MB for the first version.
Fix: Stored filings are shuffled once, by year and well, and one sort serves both dropping repeats and summing. A scan of the key columns first finds hot wells, which keep the two-shuffle plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 732 -> 614 s, shuffle 2.97 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.89 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 3082 -> 2198 s, shuffle 18.66 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 5.34 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 738 -> 268 MB; with hot keys, at 1 GB of input CPU 774 -> 579 s, shuffle 2.98 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.89 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, NumericType, StringType, StructField
 
@@ -34,12 +34,21 @@ def with_api_number(production: DataFrame) -> DataFrame:
     return production.withColumn("api_num", api_number(*map(F.col, WELL_KEY_PARTS)))
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
+def distinct_rows(rows: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
     """Drop repeated rows of a table or a stream.
 
     The shuffle is on the whole row and follows a map-side pass, so neither a well with very many filings
     nor a row with very many copies burdens one task.
+
+    Args:
+        gather_by: Shuffle a table on just these columns instead, so that grouping by them afterwards needs no
+            other shuffle or sort. Each group goes to one task, so none may be hot.
     """
+    if gather_by:
+        # One sort serves both this and the grouping, where a distinct would keep two hash tables beside it.
+        names = [*gather_by, *rows.drop(*gather_by).columns]
+        copy_no = F.row_number().over(Window.partitionBy(*map(quoted, names)).orderBy(F.lit(0)))
+        return rows.repartition(*gather_by).withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
     if rows.isStreaming:
         # A batch distinct does both of these by itself. Stream state compares bytes, so -0.0 and the many NaNs
         # must take one form first, and it is reached by a shuffle without a map-side pass.

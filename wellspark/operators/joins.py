@@ -13,6 +13,9 @@ ROWS_PER_TASK = 100_000
 # A key is hot only above this share of all rows. Fewer than 10,000 keys can be, which bounds their broadcast.
 HOT_KEY_SHARE = 1 / 10_000
 
+# Keys can be counted in this many hash slots. An evenly filled slot stays well below the share of a hot key.
+KEY_SLOTS = 1 << 14
+
 # A narrow list of this many rows takes about 10 MB as a broadcast.
 MAX_BROADCAST_ROWS = 50_000
 
@@ -87,6 +90,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROW
     return hot.select(*keys, F.ceil(size / rows_per_task).alias("_pieces"))
 
 
+def may_be_hot(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> Column:
+    """A condition that holds for all rows of each hot key, null included, and of the few keys that share its slot.
+
+    The rows are counted now, by hash slot rather than by key, so what a task shuffles has a fixed bound.
+    """
+    slot = F.pmod(F.xxhash64(*keys), KEY_SLOTS)
+    hot = [row.slot for row in find_hot_keys(rows.select(slot.alias("slot")), ["slot"], rows_per_task).collect()]
+    return slot.isin(hot) if hot else F.lit(False)
+
+
 def fan_out_join(
     left: DataFrame,
     right: DataFrame,

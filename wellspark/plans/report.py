@@ -21,7 +21,7 @@ from wellspark.operators.cleaning import (
     with_api_number,
 )
 from wellspark.operators.digests import digest_of, tables_digest
-from wellspark.operators.joins import find_hot_keys, join_completions
+from wellspark.operators.joins import ROWS_PER_TASK, find_hot_keys, join_completions, may_be_hot
 from wellspark.operators.rollup import (
     by_well,
     well_days,
@@ -38,16 +38,19 @@ from wellspark.workspace import run_concurrently
 
 
 def formation_rates(
-    production: DataFrame, options: ReportOptions = DEFAULT_OPTIONS, scope: Sequence[str] = ()
+    production: DataFrame, options: ReportOptions = DEFAULT_OPTIONS, scope: Sequence[str] = (), gather: bool = False
 ) -> DataFrame:
     """Cleaned filings with their oil equivalent and daily rate. Works on tables and on streams.
 
     Repeats go before nulls are filled, so two filings that differ only by null against 0 both count.
+
+    Args:
+        gather: Bring each well's filings of a year to one task. Only for tables without hot wells.
     """
     return (
         production.transform(with_api_number)
         .transform(keep_columns, [*scope, "report_year", *options.production_keep])
-        .transform(distinct_rows)
+        .transform(distinct_rows, [*scope, "report_year", "api_num"] if gather else ())
         .transform(fill_null_zero, options.production_fill)
         .transform(with_oil_equivalent)
         .transform(with_daily_rate)
@@ -55,17 +58,34 @@ def formation_rates(
 
 
 def production_summary(
-    production: DataFrame, options: ReportOptions = DEFAULT_OPTIONS, scope: Sequence[str] = ()
+    production: DataFrame, options: ReportOptions = DEFAULT_OPTIONS, scope: Sequence[str] = (), gather: bool = False
 ) -> DataFrame:
     """One row per well and year, with totals, gas-oil ratio and well type. Works on tables and on streams.
 
     ``boed`` is the sum of the formations' daily rates, which need not equal ``boe_prod / prod_days``.
+
+    Args:
+        gather: Take one shuffle, by well, instead of two. Only for tables without hot wells.
     """
     totals = well_totals([*options.production_fill, "boe_prod", "boed"])
-    wells = by_well(formation_rates(production, options, scope), scope)
+    wells = by_well(formation_rates(production, options, scope, gather), scope)
     return with_classification(wells.agg(*totals, *well_operator(), well_days()))
 
 
+def stored_production_summary(
+    production: DataFrame, options: ReportOptions = DEFAULT_OPTIONS, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The :func:`production_summary` of a stored table, with about half the shuffle.
+
+    Its key columns are scanned now, for wells that are too large for one task. Only those, if there are any,
+    are read apart and take two shuffles.
+    """
+    filings = with_api_number(production)
+    is_hot = may_be_hot(filings, ["report_year", "api_num"], rows_per_task)
+    ordinary = production_summary(filings.where(~is_hot), options, gather=True)
+    return ordinary.unionByName(production_summary(filings.where(is_hot), options))
+
+
 def clean_completions(
     completions: DataFrame, options: ReportOptions = DEFAULT_OPTIONS, scope: Sequence[str] = ()
 ) -> DataFrame:

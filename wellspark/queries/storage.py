@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wellspark.operators.years import latest_snapshot, report_years, select_report_years, union_all
 from wellspark.plans import reissues
 from wellspark.plans.directory import directory_table, upsert_snapshots
-from wellspark.plans.report import production_summary, refresh_report, report_folder
+from wellspark.plans.report import refresh_report, report_folder, stored_production_summary
 from wellspark.sources.tables import read_table
 from wellspark.sources.versioned import Draft, YearlyTable
 from wellspark.workspace import new_folder, run_concurrently
@@ -61,7 +61,7 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
     seen = []
     for phase, table_type in (("stopped", _StopsAtPublishing), ("restarted", YearlyTable), ("repeated", YearlyTable)):
         with suppress(_RehearsedStopError):
-            reissues.apply_reissues(table_type(spark, root), reissued, production_summary)
+            reissues.apply_reissues(table_type(spark, root), reissued, stored_production_summary)
         seen.append(reissues.version_totals(YearlyTable(spark, root)).withColumn("phase", F.lit(phase)))
     return union_all(seen).select("phase", "report_year", "version_no", "n_rows", "oil_prod", "gas_prod", "boe_prod")
 
@@ -100,5 +100,5 @@ class _StopsAtPublishing(YearlyTable):
 
 def _publish_first_summary(spark: SparkSession, data_dir: str, root: str) -> YearlyTable:
     summaries = YearlyTable(spark, root)
-    summaries.replace_years(production_summary(read_table(spark, data_dir, "production")))
+    summaries.replace_years(stored_production_summary(read_table(spark, data_dir, "production")))
     return summaries
